@@ -1,0 +1,3 @@
+"""DuckDB SQL that states what several jobs return, used to test them."""
+
+ORACLE_SQL: dict[str, str] = {}
