@@ -8,6 +8,8 @@ named by ``spark.checkpoint.dir`` and return what they wrote, read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,11 @@ from immolake.operators import clean as C
 from immolake.operators import extract as X
 from immolake.operators import star, validate
 from immolake.operators.dedup import first_per_key, latest_per_key
+from immolake.plans import runs as R
 from immolake.plans import warehouse as W
-from immolake.session import dataset_tag, read_table, work_path
+from immolake.sources import sinks as S
+from immolake.streaming import jobs as SJ
+from immolake.session import cut_lineage, dataset_tag, fresh_path, read_table, work_path
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -382,3 +387,113 @@ def crawl_page_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each crawl's path through result pages, following next-page links."""
     pages = _pages(spark, tables_dir)
     return X.crawl_page_chain(pages, _crawls(spark, tables_dir), X.next_page_link(pages))
+
+
+# ---------------------------------------------------------------- sinks and whole runs
+
+def _out(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A fresh output folder for one run of a job."""
+    return fresh_path(spark, "jobs", dataset_tag(tables_dir), name)
+
+
+def extract_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw listing rows extracted from stored pages, written as a table and read back."""
+    return R.write_extracted_listings(_pages(spark, tables_dir), _out(spark, tables_dir, "raw_listings"))
+
+
+def pages_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored pages to a validated warehouse; returns the validation row."""
+    root = _out(spark, tables_dir, "pages_warehouse")
+    layout = W.WarehouseLayout(root=os.path.join(root, "warehouse"))
+    return R.pages_to_warehouse(_pages(spark, tables_dir), layout, os.path.join(root, "raw_listings"))
+
+
+def rejected_listings_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined raw rows with their reason, written beside the clean table."""
+    return R.write_rejected(_raw(spark, tables_dir), _out(spark, tables_dir, "rejected_listings"))
+
+
+def incremental_crawl_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crawls loaded one at a time into the clean table, resumable after a stop."""
+    return R.incremental_crawl_load(spark, _raw(spark, tables_dir), _crawls(spark, tables_dir),
+                                    _out(spark, tables_dir, "incremental"))
+
+
+def table_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ML table refreshed twice from the keyed clean rows; it holds each row once."""
+    layout = W.WarehouseLayout(root=_out(spark, tables_dir, "refresh"), ml_db="ml_refresh")
+    W.ensure_tables(spark, layout)
+    ml = cut_lineage(ml_feature_table(spark, tables_dir))
+    W.replace_table(ml, layout.table("listings_features"))
+    W.replace_table(ml, layout.table("listings_features"))
+    return spark.table(layout.table("listings_features"))
+
+
+def clustered_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ML table clustered by (city, district) and fact by its keys; returns the ML table."""
+    t = _warehouse_tables(spark, tables_dir)
+    root = _out(spark, tables_dir, "clustered")
+    S.write_clustered(t["listings_features"], os.path.join(root, "listings_features"), ["city", "district"])
+    S.write_clustered(t["fact_listing"], os.path.join(root, "fact_listing"),
+                      ["time_key", "location_key", "characteristics_key"])
+    return spark.read.parquet(os.path.join(root, "listings_features"))
+
+
+def raw_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw fields written as a UTF-8 CSV folder (twice, replacing), read back."""
+    folder = _out(spark, tables_dir, "raw_csv")
+    raw = _raw(spark, tables_dir)
+    S.write_raw_csv(raw, folder)
+    S.write_raw_csv(raw, folder)
+    return S.read_raw_csv(spark, folder)
+
+
+def clean_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean hand-off CSV (BOM, fourteen columns) written and read back typed."""
+    folder = _out(spark, tables_dir, "clean_csv")
+    S.write_clean_csv(C.clean_listings(_raw(spark, tables_dir)), folder)
+    return S.read_clean_csv(spark, folder)
+
+
+def clean_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean hand-off CSV read back with NA tokens as nulls."""
+    return clean_csv_sink(spark, tables_dir)
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_of(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
+    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+            .parquet(tables_dir))
+
+
+def stream_listing_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest version per link maintained by upserting streamed raw rows."""
+    root = _out(spark, tables_dir, "stream_upsert")
+    src = _stream_of(spark, tables_dir, "raw_listings", SJ.RAW_SCHEMA)
+    return SJ.stream_listing_upsert(src, os.path.join(root, "table"), os.path.join(root, "checkpoint"))
+
+
+def stream_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean table kept current from streamed raw rows, first copy by row_id winning."""
+    root = _out(spark, tables_dir, "stream_clean")
+    src = _stream_of(spark, tables_dir, "raw_listings", SJ.RAW_SCHEMA)
+    return SJ.stream_clean_listings(src, os.path.join(root, "firsts"), os.path.join(root, "clean"),
+                                    os.path.join(root, "checkpoint"))
+
+
+def stream_hourly_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards and distinct links per hour of scrape time from streamed raw rows."""
+    root = _out(spark, tables_dir, "stream_hourly")
+    src = _stream_of(spark, tables_dir, "raw_listings", SJ.RAW_SCHEMA)
+    return SJ.stream_hourly_sightings(src, os.path.join(root, "pairs"), os.path.join(root, "checkpoint"))
+
+
+PAGES_SCHEMA = "page_id bigint, crawl_id bigint, page_no int, url string, fetched_at timestamp_ntz, html string"
+
+
+def stream_pages_to_raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw listing rows appended from streamed pages, exactly once per page."""
+    root = _out(spark, tables_dir, "stream_pages")
+    src = _stream_of(spark, tables_dir, "listing_pages", PAGES_SCHEMA)
+    return SJ.stream_pages_to_raw_listings(src, os.path.join(root, "raw"), os.path.join(root, "checkpoint"))
