@@ -85,12 +85,23 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, _STRIP_PATTERN, "")
 
 
+# A private-use character stands in for real spaces while title-casing, so that the
+# spaces inserted as word marks can be told apart from them.
+_SPACE_STAND_IN = "\ue000"
+
+
 def title_case(c: Column) -> Column:
-    """Python-style title case: a cased letter after any uncased character starts a word."""
-    runs = F.regexp_extract_all(c, F.lit(_CASED_RUNS), F.lit(1))
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
-        F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
-    )
+    """Python-style title case: a cased letter after any uncased character starts a word.
+
+    Spark's ``initcap`` starts words only after a space, so a space is inserted after
+    every uncased character, ``initcap`` is applied, and the inserted spaces are
+    removed again (real spaces are kept aside as a private-use character meanwhile).
+    Everything stays in built-in, code-generated string functions.
+    """
+    kept = F.replace(c, F.lit(" "), F.lit(_SPACE_STAND_IN))
+    marked = F.regexp_replace(kept, r"([^\p{Lu}\p{Ll}\p{Lt}])", "$1 ")
+    capped = F.replace(F.initcap(marked), F.lit(" "), F.lit(""))
+    return F.replace(capped, F.lit(_SPACE_STAND_IN), F.lit(" "))
 
 
 def _py_title(s: str) -> str:
@@ -105,7 +116,7 @@ def parse_number(c: Column) -> Column:
     """
     found = F.regexp_extract(F.replace(c, F.lit(" "), F.lit("")), _FIRST_NUMBER, 1)
     text = F.translate(fold_digits(found), ",", ".")
-    return F.when(found != "", text.try_cast("double"))
+    return F.nullif(text, F.lit("")).try_cast("double")
 
 
 def parse_integer(c: Column) -> Column:
@@ -115,8 +126,7 @@ def parse_integer(c: Column) -> Column:
 
 def digits_only(c: Column) -> Column:
     """Keep only the decimal digits of the text, folded to ASCII; null if none is left."""
-    kept = fold_digits(F.regexp_replace(c, r"\P{Nd}", ""))
-    return F.when(kept != "", kept)
+    return F.nullif(fold_digits(F.regexp_replace(c, r"\P{Nd}", "")), F.lit(""))
 
 
 def card_price_number(c: Column) -> Column:
@@ -124,35 +134,52 @@ def card_price_number(c: Column) -> Column:
     return digits_only(c).try_cast("bigint")
 
 
+def _alias_map(aliases: dict[str, str]) -> Column:
+    return F.create_map(*[F.lit(x) for kv in aliases.items() for x in kv])
+
+
+def standardize_city_key(key: Column, aliases: dict[str, str] | None = None) -> Column:
+    """Canonical city for an already stripped and lowercased key."""
+    aliases = CITY_ALIASES if aliases is None else aliases
+    return F.coalesce(F.try_element_at(_alias_map(aliases), key), title_case(key))
+
+
 def standardize_city(c: Column, aliases: dict[str, str] | None = None) -> Column:
     """Strip, lowercase, map known aliases to a canonical name, otherwise title-case."""
-    aliases = CITY_ALIASES if aliases is None else aliases
-    key = F.lower(strip_ws(c))
-    out = title_case(key)
-    for spelling, name in reversed(list(aliases.items())):
-        out = F.when(key == F.lit(spelling), F.lit(name)).otherwise(out)
-    return out
+    return standardize_city_key(F.lower(strip_ws(c)), aliases)
 
 
-def _first_substring(c: Column, words: Sequence[str], names: Sequence[str]) -> Column:
-    low = F.lower(c)
+def _first_substring(low: Column, words: Sequence[str], names: Sequence[str]) -> Column:
     out = F.lit(None).cast("string")
     for word, name in reversed(list(zip(words, names))):
         out = F.when(low.contains(F.lit(word)), F.lit(name)).otherwise(out)
-    return F.when(c.isNotNull(), out)
+    return out
 
 
 def city_from_text(c: Column, cities: Sequence[str] = KNOWN_CITIES,
-                   aliases: dict[str, str] | None = None) -> Column:
-    """First known city, in list order, found as a substring of the lowercased text."""
+                   aliases: dict[str, str] | None = None, lowered: bool = False) -> Column:
+    """First known city, in list order, found as a substring of the lowercased text.
+
+    Pass ``lowered=True`` when ``c`` is already lowercased (saves one pass).
+    """
     aliases = CITY_ALIASES if aliases is None else aliases
     names = [aliases.get(w, _py_title(w)) for w in cities]
-    return _first_substring(c, cities, names)
+    return _first_substring(c if lowered else F.lower(c), cities, names)
 
 
-def district_from_title(c: Column, districts: Sequence[str] = KNOWN_DISTRICTS) -> Column:
+def district_from_title(c: Column, districts: Sequence[str] = KNOWN_DISTRICTS,
+                        lowered: bool = False) -> Column:
     """First known district, in list order, found in the lowercased title, title-cased."""
-    return _first_substring(c, districts, [_py_title(d) for d in districts])
+    return _first_substring(c if lowered else F.lower(c), districts, [_py_title(d) for d in districts])
+
+
+# The first two non-empty comma-separated parts of a location (parts are stripped of
+# Unicode whitespace); no match means there are fewer than two such parts.
+_WSC = r"[\s\x{1c}-\x{1f}]"
+TWO_PARTS = (
+    rf"(?U)^(?:{_WSC}*,)*{_WSC}*([^,]*[^,\s\x{{1c}}-\x{{1f}}]){_WSC}*,"
+    rf"(?:{_WSC}*,)*{_WSC}*([^,]*[^,\s\x{{1c}}-\x{{1f}}])"
+)
 
 
 def split_location(c: Column, prefix: str = LOCATION_PREFIX,
@@ -164,11 +191,12 @@ def split_location(c: Column, prefix: str = LOCATION_PREFIX,
     unknown. The prefix is removed case-sensitively before the city is standardized.
     """
     stripped = strip_ws(c)
-    parts = F.filter(F.transform(F.split(stripped, ","), strip_ws), lambda p: p != "")
-    two = F.size(parts) >= 2
-    city_text = F.when(two, F.get(parts, 0)).otherwise(stripped)
-    district = F.when(two, title_case(F.get(parts, 1))).otherwise(F.lit(unknown_district))
+    first = F.regexp_extract(stripped, TWO_PARTS, 1)
+    second = F.regexp_extract(stripped, TWO_PARTS, 2)
+    two = second != ""
+    city_text = F.when(two, first).otherwise(stripped)
     city = standardize_city(F.replace(city_text, F.lit(prefix), F.lit("")))
+    district = F.when(two, title_case(second)).otherwise(F.lit(unknown_district))
     return F.when(
         c.isNull(),
         F.struct(F.lit(None).cast("string").alias("city"), F.lit(unknown_district).alias("district")),

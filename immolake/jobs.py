@@ -23,11 +23,11 @@ from immolake.plans import runs as R
 from immolake.plans import warehouse as W
 from immolake.sources import sinks as S
 from immolake.streaming import jobs as SJ
-from immolake.session import cut_lineage, dataset_tag, fresh_path, read_table, work_path
+from immolake.session import cut_lineage, dataset_tag, fresh_path, read_table, spread, work_path
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "raw_listings")
+    return spread(read_table(spark, tables_dir, "raw_listings"), "row_id")
 
 
 def _clean_with_row_id(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,21 +58,32 @@ def with_location(df: DataFrame, title_col: str = "title") -> DataFrame:
     """Add city and district from the location text, imputed from the title.
 
     Also adds ``loc_city`` and ``loc_district``, the values before imputation, so
-    audits can tell where each value came from.
+    audits can tell where each value came from. Intermediate values are separate
+    columns so that each costly expression (regex strip, split, lowercase) is
+    evaluated once per row.
     """
-    loc = T.split_location(F.col("location"))
-    df = df.withColumn("_loc", loc).withColumns({
-        "loc_city": F.col("_loc.city"),
-        "loc_district": F.col("_loc.district"),
-    }).drop("_loc")
-    title = F.col(title_col)
-    return df.withColumns({
-        "city": F.coalesce(F.col("loc_city"), T.city_from_text(title)),
+    loc = F.col("location")
+    staged = df.withColumn("_ls", T.strip_ws(loc)).withColumns({
+        "_p1": F.regexp_extract(F.col("_ls"), T.TWO_PARTS, 1),
+        "_p2": F.regexp_extract(F.col("_ls"), T.TWO_PARTS, 2),
+        "_lt": F.lower(F.col(title_col)),
+    })
+    two = F.col("_p2") != ""
+    staged = staged.withColumn(
+        "_ck", F.lower(T.strip_ws(F.replace(F.when(two, F.col("_p1")).otherwise(F.col("_ls")),
+                                            F.lit(T.LOCATION_PREFIX), F.lit("")))))
+    staged = staged.withColumns({
+        "loc_city": F.when(loc.isNotNull(), T.standardize_city_key(F.col("_ck"))),
+        "loc_district": F.when(loc.isNotNull() & two, T.title_case(F.col("_p2")))
+        .otherwise(F.lit(T.UNKNOWN_DISTRICT)),
+    })
+    return staged.withColumns({
+        "city": F.coalesce(F.col("loc_city"), T.city_from_text(F.col("_lt"), lowered=True)),
         "district": F.when(
-            F.col("loc_district").isNull() | (F.col("loc_district") == T.UNKNOWN_DISTRICT),
-            F.coalesce(T.district_from_title(title), F.lit(T.UNKNOWN_DISTRICT)),
+            F.col("loc_district") == T.UNKNOWN_DISTRICT,
+            F.coalesce(T.district_from_title(F.col("_lt"), lowered=True), F.lit(T.UNKNOWN_DISTRICT)),
         ).otherwise(F.col("loc_district")),
-    })
+    }).drop("_ls", "_p1", "_p2", "_lt", "_ck")
 
 
 def quality_status(url: Column, price: Column, city: Column) -> Column:
@@ -108,7 +119,10 @@ def clean_listings(raw: DataFrame, run_ts: dt.datetime | Column | None = None,
     """
     ts = run_ts if isinstance(run_ts, Column) else run_ts_literal(run_ts)
     firsts = first_per_key(raw.where(F.col("link").isNotNull()))
-    df = prepare(firsts).where(usable(firsts, min_area, max_area))
+    # The partition id column is a plan barrier: the keep filter cannot be pushed below
+    # it, so the parsed values are computed once and filtered, not parsed twice.
+    parsed = prepare(firsts).withColumn("_part", F.spark_partition_id())
+    df = parsed.where(usable(firsts, min_area, max_area)).drop("_part")
     out = df.select(
         F.col("link").alias("source_url"),
         "title",

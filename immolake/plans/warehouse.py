@@ -107,7 +107,9 @@ def ensure_tables(spark: SparkSession, layout: WarehouseLayout) -> None:
             f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{os.path.join(layout.root, db + '.db')}'"
         )
     for name, ddl in TABLE_DDL.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {layout.table(name)} ({ddl}) USING parquet")
+        table = layout.table(name)
+        location = os.path.join(layout.root, table.replace(".", "/"))
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet LOCATION '{location}'")
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> None:

@@ -15,6 +15,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Hash-spread ``df`` over the cluster's cores when it arrives in fewer partitions.
+
+    A table stored as one large row group is scanned by one task; row-wise parsing
+    after it would then use one core. Inputs that already have at least one
+    partition per core (any table of real size) are returned unchanged, so this
+    never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key) if key else df.repartition(cores)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
