@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from immolake.functions import text as T
 from immolake.functions.text import UNKNOWN_DISTRICT
-from immolake.session import ship_package
+from immolake.session import cut_lineage, ship_package
 
 
 def normalized_status(c):
@@ -266,10 +266,14 @@ def crawl_coverage(crawls: DataFrame, raw: DataFrame, pages: DataFrame) -> DataF
 def _double(state: DataFrame, rounds: int) -> DataFrame:
     """Pointer doubling: after r rounds each node points 2^r steps ahead.
 
+    Each round joins the state with itself, so the state is checkpointed first to
+    keep the plan from doubling in size every round.
+
     state columns: node, nxt (absorbing nodes point to themselves), steps (edges
     actually followed), low (smallest node visited, start included).
     """
     for _ in range(rounds):
+        state = cut_lineage(state)
         ahead = state.select(
             F.col("node").alias("_n"), F.col("nxt").alias("_nxt"),
             F.col("steps").alias("_steps"), F.col("low").alias("_low"))
