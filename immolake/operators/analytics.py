@@ -74,7 +74,7 @@ def daily_new_listings(raw: DataFrame) -> DataFrame:
         "day", "sightings", F.coalesce(F.col("new_links"), F.lit(0)).cast("bigint").alias("new_links"))
 
 
-def reference_crawl_start(crawls: DataFrame):
+def latest_finished_crawl_start(crawls: DataFrame):
     """Scalar column: start of the latest finished crawl (ties to the greatest crawl_id)."""
     finished = crawls.where(normalized_status(F.col("status")) == "finished")
     return finished.select(
@@ -89,7 +89,7 @@ def stale_listings(raw: DataFrame, crawls: DataFrame) -> DataFrame:
         "link",
         F.col("_m.seen_at").alias("last_seen"),
         F.col("_m.crawl_id").alias("last_crawl_id"),
-    ).where(F.col("last_seen") < reference_crawl_start(crawls))
+    ).where(F.col("last_seen") < latest_finished_crawl_start(crawls))
 
 
 def top_repeated_links(raw: DataFrame, k: int = 10) -> DataFrame:
