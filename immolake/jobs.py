@@ -27,9 +27,15 @@ from immolake.session import cut_lineage, dataset_tag, fresh_path, read_table, s
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows for row-wise parsing jobs, spread over the cores if stored in few partitions."""
     return spread(read_table(spark, tables_dir, "raw_listings"), "row_id")
 
 
+def _raw_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows as stored, for jobs that start with an aggregation or a keyed shuffle."""
+    return read_table(spark, tables_dir, "raw_listings")
+
+
 def _clean_with_row_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.clean_listings(_raw(spark, tables_dir), carry=("row_id",))
 
@@ -246,37 +252,37 @@ def listings_by_city_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listing_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per link: sightings, crawls, first and last sighting."""
-    return A.listing_sightings(_raw(spark, tables_dir))
+    return A.listing_sightings(_raw_scan(spark, tables_dir))
 
 
 def listing_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every asking-price change between consecutive priced sightings of a link."""
-    return A.listing_price_changes(_raw(spark, tables_dir))
+    return A.listing_price_changes(_raw_scan(spark, tables_dir))
 
 
 def daily_new_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: cards seen and links seen for the first time."""
-    return A.daily_new_listings(_raw(spark, tables_dir))
+    return A.daily_new_listings(_raw_scan(spark, tables_dir))
 
 
 def stale_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links not seen since before the latest finished crawl started."""
-    return A.stale_listings(_raw(spark, tables_dir), _crawls(spark, tables_dir))
+    return A.stale_listings(_raw_scan(spark, tables_dir), _crawls(spark, tables_dir))
 
 
 def top_repeated_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most repeated links and their share of all rows."""
-    return A.top_repeated_links(_raw(spark, tables_dir))
+    return A.top_repeated_links(_raw_scan(spark, tables_dir))
 
 
 def latest_listing_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest raw row (by seen_at, row_id) of each link."""
-    return latest_per_key(_raw(spark, tables_dir))
+    return latest_per_key(_raw_scan(spark, tables_dir))
 
 
 def approx_distinct_links_per_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per crawl: exact rows and estimated distinct links."""
-    return A.approx_distinct_links_per_crawl(_raw(spark, tables_dir))
+    return A.approx_distinct_links_per_crawl(_raw_scan(spark, tables_dir))
 
 
 def approx_price_per_m2_quantiles_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,7 +292,7 @@ def approx_price_per_m2_quantiles_by_city(spark: SparkSession, tables_dir: str)
 
 def approx_frequent_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links holding a large share of all rows, from bounded one-pass summaries."""
-    return A.approx_frequent_links(_raw(spark, tables_dir))
+    return A.approx_frequent_links(_raw_scan(spark, tables_dir))
 
 
 def parse_failure_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -323,7 +329,7 @@ def dim_time_by_seen_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crawl_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per crawl run: status, rows, distinct links, pages, first and last sighting."""
-    return A.crawl_coverage(_crawls(spark, tables_dir), _raw(spark, tables_dir), _pages(spark, tables_dir))
+    return A.crawl_coverage(_crawls(spark, tables_dir), _raw_scan(spark, tables_dir), _pages(spark, tables_dir))
 
 
 def resumed_crawl_chains(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ def build_tables(clean: DataFrame) -> dict[str, DataFrame]:
     keyed = star.cleaned_listings_table(clean)
     locations = star.dim_location(keyed)
     characteristics = star.dim_characteristics(keyed)
-    times = cut_lineage(star.dim_time(keyed))
+    times = star.dim_time(keyed)
     fact = cut_lineage(star.fact_listing(keyed, locations, characteristics))
     return {
         "cleaned_listings": keyed,
