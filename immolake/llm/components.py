@@ -1,0 +1,35 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from immolake.session import cut_lineage
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Rows (node, component) for the nodes of ``links`` (a, b); the smallest node names the component.
+
+    Alternates two steps until nothing changes: every node hangs its larger neighbours, then
+    its smaller ones, on the smallest node it knows. Each step is one aggregation and one
+    join, so a node with very many links is pre-aggregated and its rows can be split. The
+    links of each round are checkpointed; the number of rounds grows with the logarithm of
+    the longest chain.
+    """
+    edges = cut_lineage(links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    state = None
+    while True:
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        lower = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(lower, "u").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"),
+                                              F.col("m").alias("v"))
+        edges = cut_lineage(small.where("u != v").distinct())
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    nodes = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return nodes.union(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
