@@ -11,4 +11,12 @@ The package is organised the way the data flows:
 * ``jobs``       - one function per named job, taking ``(spark, tables_dir)``
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package travel to the executors inside the tasks that call them,
+# so the cluster needs no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session"]

@@ -55,6 +55,30 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
+_SCRATCH: list[str] = []
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet below the shared folder and return the table read back.
+
+    A lost executor then costs a reread, not a recomputation. ``remove_stored`` deletes
+    these tables once the results built on them have been written.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, "stored")
+    df.write.parquet(path)
+    _SCRATCH.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_stored(spark: SparkSession) -> None:
+    """Delete the tables that ``stored`` wrote in this process."""
+    jvm = spark.sparkContext._jvm
+    while _SCRATCH:
+        path = jvm.org.apache.hadoop.fs.Path(_SCRATCH.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the reliable checkpoint folder and return the re-read frame.
 
@@ -70,33 +94,3 @@ def dataset_tag(tables_dir: str) -> str:
     """A short folder-safe name for a tables folder, used to keep outputs apart."""
     base = os.path.basename(os.path.normpath(tables_dir)) or "tables"
     return "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in base)
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in executor Python workers (once per application).
-
-    Python-side operators (page parsing, frequent-item summaries) run in worker
-    processes; the package is zipped into the shared folder and added with
-    ``addPyFile`` so every executor imports the same code.
-    """
-    import zipfile
-
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = fresh_path(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "immolake.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.join("immolake", os.path.relpath(full, pkg_dir)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
