@@ -7,14 +7,74 @@ environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.llm import bpe, packing, quality, simhash, toxicity
+from immolake.llm import bpe, chat, html_text, licenses, packing, quality, simhash, spotsigs, toxicity, url_filter
 from immolake.session import read_table
 
+#: Addresses to take or to leave whatever their words are.
+ADDRESS_RULES = [
+    url_filter.Rule("org", "/", "allow"),
+    url_filter.Rule("example.org", "/es/", "block"),
+    url_filter.Rule("example.org", "/en/1", "block"),
+    url_filter.Rule("com", "/fr/", "allow"),
+    url_filter.Rule("com", "/de/", "block"),
+]
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def judged_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to crawl the address of each page, and the rule that says so."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_filter.judge(pages, ADDRESS_RULES).drop("url")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its place and wording."""
+    return licenses.scan(read_table(spark, tables_dir, "documents"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations given as rows (conv_id, turn, role, text), read them back, and return digests."""
+
+    @F.pandas_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string")
+    def digests(formatted: pd.Series, mask: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, spans in zip(formatted, mask):
+            turns = chat.read_turns(text)
+            said = "".join(f"{role}\n{words}\n" for role, words in turns)
+            learned = "".join(chat.unescape(text[s["start"]: s["end"]]) for s in spans)
+            rows.append((len(turns), hashlib.sha256(said.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256"])
+
+    chats = chat.format_records(chat.turns_to_records(turns))
+    return (chats.withColumn("digests", digests("formatted", "mask"))
+            .select("conv_id", "digests.*", F.length("formatted").cast("long").alias("formatted_chars")))
+
+
+def compared_fingerprints(pairs: DataFrame) -> DataFrame:
+    """Compare each text's signatures with those of an edited text and of another document.
+
+    ``pairs`` has doc_id, text, its ``signatures``, ``edited`` text and ``next_signatures``.
+    """
+    marked = pairs.withColumn("edited_signatures", spotsigs.signatures(F.col("edited")))
+    return marked.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        spotsigs.fingerprint(F.col("signatures")).alias("fingerprint"),
+        spotsigs.fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"),
+        spotsigs.likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
+        spotsigs.likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"))
+
 
 def _vocabulary(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
