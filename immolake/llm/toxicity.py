@@ -16,7 +16,9 @@ empty result.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -73,34 +75,39 @@ def fit(sample: pd.DataFrame, shares: dict[int, float]) -> ToxicityModel:
     if not 0 < label.sum() < len(label):
         return ToxicityModel(BASE, {})
     vocabulary: dict[str, int] = {}
-    words, sentence_of, doc_of = [], [], []
+    words, sentence_of, doc_of = array("i"), array("i"), array("i")
     for doc, text in enumerate(sample["text"]):
         for sentence in SENTENCE_END.split((text or "").lower()):
             own = {vocabulary.setdefault(w, len(vocabulary)) for w in WORD.findall(sentence)}
-            words += own
-            sentence_of += [len(doc_of)] * len(own)
+            words.extend(own)
+            sentence_of.extend(repeat(len(doc_of), len(own)))
             doc_of.append(doc)
-    words, sentence_of, doc_of = np.array(words), np.array(sentence_of), np.array(doc_of)
+    words, sentence_of, doc_of = (np.array(x, np.int32) for x in (words, sentence_of, doc_of))
 
     # Features held by enough documents; number 0 stands for none.
-    held = np.unique(words * np.int64(len(sample)) + doc_of[sentence_of]) if len(words) else np.zeros(0, np.int64)
-    held_word, held_doc = held // len(sample), held % len(sample)
-    names = [word_features(w) for w in vocabulary]
     numbers: dict[str, int] = {}
-    table = np.full((len(names), len(STEMS) + 1), -1)
-    for row, own in enumerate(names):
-        table[row, : len(own)] = [numbers.setdefault(f, len(numbers)) for f in own]
-    pairs = np.unique(np.concatenate([table[held_word, k] * np.int64(len(sample)) + held_doc for k in range(table.shape[1])]))
-    pairs = pairs[pairs >= 0]
-    feature, doc = pairs // len(sample), pairs % len(sample)
+    table = np.full((len(vocabulary), len(STEMS) + 1), -1, np.int32)
+    for row, word in enumerate(vocabulary):
+        own = [numbers.setdefault(f, len(numbers)) for f in word_features(word)]
+        table[row, : len(own)] = own
+    del vocabulary
+    held = np.unique(words * np.int64(len(sample)) + doc_of[sentence_of])
+    df, toxic = np.zeros(len(numbers)), np.zeros(len(numbers))
+    for column in table.T:  # beginnings of different lengths are different features
+        pairs = column[held // len(sample)] * np.int64(len(sample)) + held % len(sample)
+        pairs = np.unique(pairs[pairs >= 0])
+        feature = pairs // len(sample)
+        df += np.bincount(feature, minlength=len(numbers))
+        toxic += np.bincount(feature, label[pairs % len(sample)], len(numbers))
     weight = np.where(label > 0, 1 / shares.get(1, 1.0), 1 / shares.get(0, 1.0))
-    df = np.bincount(feature, minlength=len(numbers))
-    toxic_share = np.bincount(feature, label[doc], len(numbers)) / np.maximum(df, 1)
-    telling = np.where(df >= MIN_DOCS, np.abs(toxic_share - label.mean()) * np.sqrt(df), 0)
+    telling = np.where(df >= MIN_DOCS, np.abs(toxic / np.maximum(df, 1) - label.mean()) * np.sqrt(df), 0)
     kept = np.argsort(-telling, kind="stable")[: min(MAX_FEATURES, int((telling > 0).sum()))]
-    renumbered = np.zeros(len(numbers) + 1, np.int64)
+    renumbered = np.zeros(len(numbers) + 1, np.int32)
     renumbered[kept] = np.arange(1, len(kept) + 1)
     table = renumbered[table]
+    # Words without any such feature add nothing to their sentences.
+    used = table.any(axis=1)[words]
+    words, sentence_of = words[used].astype(np.int64), sentence_of[used].astype(np.int64)
 
     theta, speed = np.zeros(len(kept) + 1), np.full(len(kept) + 1, 1e-8)
     weight = weight / weight.sum()
