@@ -1,10 +1,11 @@
 """Byte-pair encoding of whole tables through a table of distinct words.
 
 White space always separates tokens, so a text's ids are its words' ids in order. Texts are
-split into words in Spark, each distinct word is encoded once, and the ids are joined back
-by position. The most frequent words, at most ``COMMON_WORDS``, are looked up where the text
-lies: they make up most of any corpus and would be the hot keys of a join. Every other word
-goes through a join on the word. Decoding looks each id up in the table of pieces.
+split into words in Spark and counted; each of the most frequent words, at most
+``COMMON_WORDS``, is encoded once, and its ids are put back by position wherever it occurs.
+The many words that occur once or a few times are encoded where they stand: joining them
+back would move all ids of the corpus twice. Decoding looks each id up in the table of
+pieces.
 
 Works for vocabularies that drop white space and name no decoder: their decoded text is the
 pieces joined by one space. Odd input: a null text counts as empty and has no ids; repeated
@@ -14,7 +15,8 @@ rows each get theirs; an empty table gives an empty result.
 from __future__ import annotations
 
 import json
-from itertools import repeat
+import string
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ from immolake.session import stored
 #: Bound of the words sent to every executor, and of their length in characters.
 COMMON_WORDS = 262_144
 COMMON_WORD_CHARS = 64
+#: Other words that a worker process remembers before it starts to forget those not met again.
+KNOWN_WORDS = 500_000
 
 
 def load_tokenizer(path: str):
@@ -38,93 +42,87 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
-def _packing(tokenizer) -> tuple[str, int]:
-    """The narrowest number type for all ids and one more value, which marks a gap."""
-    kind = "<u2" if tokenizer.get_vocab_size() < 2**16 - 1 else "<u4"
-    return kind, int(np.iinfo(kind).max)
-
-
-def word_table(texts: DataFrame, tokenizer) -> DataFrame:
-    """Each distinct word of column ``text`` once: ``word``, its count ``n`` and packed ``ids``."""
-    shared, (kind, _) = texts.sparkSession.sparkContext.broadcast(tokenizer), _packing(tokenizer)
-
-    def encode(batches):
-        for batch in batches:
-            words = batch.column("word").to_pylist()
-            found = shared.value.encode_batch(words, add_special_tokens=False)
-            ids = [np.array(x.ids, kind).tobytes() for x in found]
-            yield pa.RecordBatch.from_arrays([pa.array([w.encode() for w in words], pa.binary()), batch.column("n"),
-                                              pa.array(ids, pa.binary())], ["word", "n", "ids"])
-
-    words = texts.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).where("word != ''")
-    return stored(words.groupBy("word").agg(F.count("*").alias("n")).mapInArrow(encode, "word binary, n long, ids binary"))
-
-
-def _common(words: DataFrame) -> dict[bytes, bytes]:
-    """The ids of the most frequent words: whole classes of counts, while all fit the bound."""
+class WordIds(dict):
+    """The ids of words, as little-endian 32-bit numbers; a new word is encoded when asked for.
+
+    Words are kept in two generations. When the newer one is full, it becomes the older one
+    and that one is dropped, so words in use stay and memory is bounded. ``common`` words
+    always stay.
+    """
+
+    def __init__(self, tokenizer, common: dict[bytes, bytes] | None = None):
+        super().__init__(common or {})
+        self.tokenizer, self.common, self.older = tokenizer, common or {}, {}
+        self.limit = len(self) + KNOWN_WORDS
+        ids = [tokenizer.encode(letters, add_special_tokens=False).ids for letters in (string.ascii_uppercase, string.ascii_lowercase)]
+        self.folds_case = ids[0] == ids[1]
+        self.special = [t.content.lower().encode() for t in tokenizer.get_added_tokens_decoder().values()]
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
+            self.update(self.common)
+        self[word] = ids
+        return ids
+
+    def of_text(self, text: bytes) -> bytes:
+        """The ids of a text in UTF-8."""
+        if self.folds_case:
+            # Fewer distinct words; but special tokens count only as they are written.
+            lower = text.lower()
+            if not any(token in lower for token in self.special):
+                text = lower
+        return b"".join(map(self.__getitem__, text.split()))
+
+
+def common_words(texts: DataFrame, tokenizer) -> dict[bytes, bytes]:
+    """The ids of the most frequent words of column ``text``: whole classes of counts, while all fit the bound."""
+    letters = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    words = texts.select(F.explode(F.split(letters, r"[\x20\x09-\x0D]+")).alias("word")).where("word != ''")
+    counted = stored(words.groupBy("word").agg(F.count("*").alias("n")).where((F.col("n") > 1) & (F.length("word") <= COMMON_WORD_CHARS)))
     level = F.floor(F.log("n") * 16)
-    words = words.where(F.length("word") <= COMMON_WORD_CHARS)
     taken, least = 0, None
-    for row in words.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+    for row in counted.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
         taken += row["count"]
         if taken > COMMON_WORDS:
             break
         least = row["level"]
     if least is None:
         return {}
-    found = words.where(level >= least).select("word", "ids").toArrow()
-    return dict(zip(found["word"].to_pylist(), found["ids"].to_pylist()))
+    shared = texts.sparkSession.sparkContext.broadcast(WordIds(tokenizer))
+
+    def encode(batches):
+        for batch in batches:
+            found = batch.column("word").to_pylist()
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array([shared.value[w] for w in found], pa.binary())], ["word", "ids"])
+
+    chosen = counted.where(level >= least).select(F.col("word").cast("binary").alias("word"))
+    table = chosen.mapInArrow(encode, "word binary, ids binary").toArrow()
+    return dict(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
 
 
 def encode(docs: DataFrame, tokenizer, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows (id, ``ids``): the token ids of each whole text, without special tokens added."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"))
-    words = word_table(texts, tokenizer)
-    common = docs.sparkSession.sparkContext.broadcast(_common(words))
-    kind, gap = _packing(tokenizer)
-    # Ids depend on the text alone, so the joins go by its hashes and not by the rows' ids.
-    keyed = texts.select("id", F.xxhash64("text").alias("h1"), F.hash("text").alias("h2"), F.col("text").cast("binary").alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    # A broadcast value lives as long as its worker process, and so do the words met there.
+    shared = docs.sparkSession.sparkContext.broadcast(WordIds(tokenizer, common_words(texts, tokenizer)))
 
     def look_up(batches):
-        hole = np.array([gap], kind).tobytes()
-        for batch in batches:
-            known = common.value.get
-            ids = [b"".join(map(known, text.split(), repeat(hole))) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(ids, pa.binary())], ["id", "h1", "h2", "ids"])
-
-    def rare_words(batches):
-        for batch in batches:
-            known = common.value
-            rare = [[w for w in text.split() if w not in known] for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(rare, pa.list_(pa.binary()))], ["h1", "h2", "words"])
-
-    def fill(batches):
         for batch in batches:
-            rows = []
-            for packed, parts in zip(batch.column("ids").to_pylist(), batch.column("parts").to_pylist()):
-                ids = np.frombuffer(packed, kind)
-                if parts:
-                    holes = ids == gap
-                    times = np.ones(len(ids), np.int64)
-                    times[holes] = [len(p) // ids.itemsize for p in parts]
-                    ids, holes = np.repeat(ids, times), np.repeat(holes, times)
-                    ids[holes] = np.frombuffer(b"".join(parts), kind)
-                rows.append(ids)
-            ends = np.cumsum([0, *map(len, rows)])
-            values = np.concatenate(rows).astype(np.int32) if rows else np.zeros(0, np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(
-                pa.array(ends, pa.int32()), pa.array(values))], ["id", "ids"])
-
-    id_type = texts.schema["id"].dataType.simpleString()
-    packed = keyed.mapInArrow(look_up, f"id {id_type}, h1 long, h2 int, ids binary")
-    rare = (keyed.select("h1", "h2", "text").mapInArrow(rare_words, "h1 long, h2 int, words array<binary>")
-            .select("h1", "h2", F.posexplode("words").alias("pos", "word")))
-    parts = (rare.join(words.select("word", "ids"), "word").groupBy("h1", "h2")
-             .agg(F.sort_array(F.collect_set(F.struct("pos", "ids"))).alias("found"))
-             .select("h1", "h2", F.col("found.ids").alias("parts")))
-    whole = packed.join(parts, ["h1", "h2"], "left").select("id", "ids", "parts").mapInArrow(fill, f"id {id_type}, ids array<int>")
-    return whole.withColumnRenamed("id", id_col)
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                ids = [shared.value.of_text(text) for text in part.column("text").to_pylist()]
+                ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
+                values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], ["id", "ids"])
+
+    rows = texts.withColumn("text", F.col("text").cast("binary"))
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(look_up, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
 
 
 def decode(ids, tokenizer):

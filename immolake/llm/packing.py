@@ -23,33 +23,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from immolake.llm.bpe import WordIds
 from immolake.session import stored
 
 CAPACITY = 2048
 END_ID = 0
 
 
-#: Words whose ids a worker process keeps; beyond that it starts anew.
-KNOWN_WORDS = 400_000
-
-
-def text_ids(texts: list[bytes], tokenizer, known: dict[bytes, bytes]) -> list[bytes]:
-    """The ids of each text as little-endian 32-bit numbers; ``known`` holds the words met so far."""
-    words = [text.split() for text in texts]
-    if new := list({w for line in words for w in line if w not in known}):
-        if len(known) + len(new) > KNOWN_WORDS:
-            known.clear()
-            new = list({w for line in words for w in line})
-        found = tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(new, found))
-    return [b"".join(map(known.__getitem__, line)) for line in words]
-
-
 def token_pieces(docs: DataFrame, tokenizer, capacity: int = CAPACITY, end_id: int = END_ID,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The pieces of all documents, with ``task`` and ``number``: the how-manieth of its length there."""
-    # A broadcast value lives as long as its worker process, and so do the words kept with it.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    # A broadcast value lives as long as its worker process, and so do the words met there.
+    shared = docs.sparkSession.sparkContext.broadcast(WordIds(tokenizer))
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
@@ -58,8 +43,8 @@ def token_pieces(docs: DataFrame, tokenizer, capacity: int = CAPACITY, end_id: i
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 rows = []
-                for n, ids in enumerate(text_ids(part.column("text").to_pylist(), *shared.value)):
-                    ids += end
+                for n, text in enumerate(part.column("text").to_pylist()):
+                    ids = shared.value.of_text(text) + end
                     for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                         own = ids[4 * start: 4 * (start + capacity)]
                         rows.append((n, piece, start, len(own) // 4, zlib.crc32(own), task, seen[len(own)]))
