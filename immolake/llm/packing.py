@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from immolake.llm.batches import small_batches
 from immolake.llm.bpe import WordIds
 from immolake.session import stored
 
@@ -107,7 +108,8 @@ def pack(docs: DataFrame, tokenizer, capacity: int = CAPACITY, end_id: int = END
     Documents end with ``end_id``; only those longer than ``capacity`` are cut.
     """
     spark = docs.sparkSession
-    pieces = stored(token_pieces(docs, tokenizer, capacity, end_id, id_col, text_col))
+    with small_batches(spark):
+        pieces = stored(token_pieces(docs, tokenizer, capacity, end_id, id_col, text_col))
     by_task = pieces.groupBy("length", "task").count()
     counts = np.zeros(capacity + 1, np.int64)
     for row in by_task.groupBy("length").agg(F.sum("count").alias("n")).collect():

@@ -15,7 +15,7 @@ their own; repeated rows are judged alike; an empty table gives an empty result.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,9 +69,11 @@ def text_counts(text: str | None) -> tuple[int, ...]:
 def counts(text):
     """Column of the struct ``COUNTS`` for a column of texts."""
 
-    @F.pandas_udf(COUNTS)
-    def of(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(map(text_counts, texts)), columns=[c.split()[0] for c in COUNTS.split(", ")], dtype="int64")
+    @F.arrow_udf(COUNTS)
+    def of(texts: pa.Array) -> pa.Array:
+        names = [c.split()[0] for c in COUNTS.split(", ")]
+        found = np.array([text_counts(t.as_py()) for t in texts], np.int64).reshape(-1, len(names))
+        return pa.StructArray.from_arrays([pa.array(column) for column in found.T], names)
 
     return of(text)
 

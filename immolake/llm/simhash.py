@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from immolake.llm.batches import small_batches
 from immolake.llm.components import connected_components
 from immolake.session import cut_lineage
 
@@ -51,10 +53,10 @@ def text_fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> in
 def fingerprint(text, shingle_words: int = SHINGLE_WORDS):
     """Column of fingerprints as signed 64-bit numbers, for a column of texts."""
 
-    @F.pandas_udf("long")
-    def of(texts: pd.Series) -> pd.Series:
-        found = np.fromiter((text_fingerprint(t, shingle_words) for t in texts), np.uint64, len(texts))
-        return pd.Series(found.view(np.int64))
+    @F.arrow_udf("long")
+    def of(texts: pa.Array) -> pa.Array:
+        found = np.fromiter((text_fingerprint(t.as_py(), shingle_words) for t in texts), np.uint64, len(texts))
+        return pa.array(found.view(np.int64))
 
     return of(text)
 
@@ -138,7 +140,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     ``component_id`` is the smallest id that can be reached over links, itself included.
     """
-    prints = cut_lineage(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fp")))
+    with small_batches(docs.sparkSession):
+        prints = cut_lineage(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fp")))
     groups = fingerprint_groups(prints, radius).withColumnRenamed("first_id", "component_id")
     return prints.join(groups, "fp").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
@@ -157,13 +160,16 @@ def keep_one_per_group(docs: DataFrame, text_col: str = "text", id_col: str = "d
                        radius: int = RADIUS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The documents without near duplicates: of each group the row with the smallest id stays.
 
-    Rows come back with all their columns. Among rows that share the smallest id, the
-    smallest by the remaining columns stays; a null id loses to any other.
+    Rows come back with all their columns. Of rows that share the smallest id one stays, the
+    same on every run; a null id loses to any other. Texts are read once for their fingerprints
+    and moved once, to the keys of the rows that stay.
     """
-    prints = docs.select(F.struct(F.col(id_col).isNull().alias("no_id"), *[F.col(c).alias(f"c{n}") for n, c in enumerate(
-        sorted(docs.columns, key=lambda c: c != id_col))]).alias("row"), fingerprint(F.col(text_col), shingle_words).alias("fp"))
-    ids = cut_lineage(prints.select(F.col("row.c0").alias("id"), "fp"))
-    groups = fingerprint_groups(ids, radius).select("fp", "root")
-    kept = prints.join(groups, "fp").groupBy("root").agg(F.min("row").alias("row"))
-    order = sorted(docs.columns, key=lambda c: c != id_col)
-    return kept.select(*[F.col(f"row.c{order.index(c)}").alias(c) for c in docs.columns])
+    key = [F.xxhash64(*docs.columns).alias("h1"), F.hash(*docs.columns).alias("h2")]
+    with small_batches(docs.sparkSession):
+        prints = cut_lineage(docs.select(F.col(id_col).alias("id"), *key, fingerprint(F.col(text_col), shingle_words).alias("fp")))
+    groups = fingerprint_groups(prints, radius).select("fp", "root")
+    first = F.min(F.struct(F.col("id").isNull(), "id", "h1", "h2")).alias("first")
+    chosen = prints.join(groups, "fp").groupBy("root").agg(first).select("first.h1", "first.h2")
+    rows = docs.select(*key, F.struct(*[F.col(c).alias(f"c{n}") for n, c in enumerate(docs.columns)]).alias("row"))
+    kept = rows.join(chosen, ["h1", "h2"]).groupBy("h1", "h2").agg(F.any_value("row").alias("row"))
+    return kept.select(*[F.col(f"row.c{n}").alias(c) for n, c in enumerate(docs.columns)])

@@ -23,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,11 +147,12 @@ def score(text, model: ToxicityModel):
     """Column of document scores from 0 to 1 for a column of texts."""
     base, weights = model
 
-    @F.pandas_udf("double")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = {}
         for texts in batches:
-            yield pd.Series([-np.expm1(-np.logaddexp(0, sentence_scores(t, base, weights, known)).sum()) for t in texts], dtype=float)
+            odds = (sentence_scores(t.as_py(), base, weights, known) for t in texts)
+            yield pa.array([float(-np.expm1(-np.logaddexp(0, x).sum())) for x in odds], pa.float64())
 
     return of(text)
 
