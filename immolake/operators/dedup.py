@@ -1,9 +1,9 @@
 """First-copy and latest-copy selection, built to survive one key holding many rows.
 
 A sponsored link can account for a large share of all rows. A window partitioned by
-link would send all of its rows to one task, so both selections use a partial
-aggregation (combined map-side, so a hot key costs one small record per input
-partition) followed by a semi-join on the unique row id, which spreads evenly.
+link would send all of its rows to one task. Both selections are one aggregation that
+carries the whole chosen row: it is combined map-side, so a hot key costs one row per
+input partition. Exactly one row per key comes back, also when rows arrive twice.
 """
 
 from __future__ import annotations
@@ -13,21 +13,19 @@ from pyspark.sql import functions as F
 
 
 def first_per_key(df: DataFrame, key: str = "link", order: str = "row_id") -> DataFrame:
-    """Keep, for each exact ``key`` value, the row with the lowest ``order`` (a unique id).
+    """Keep, for each exact ``key`` value, one row with the lowest ``order``.
 
     Null keys form one group. The kept rows are returned whole and unchanged.
     """
-    firsts = df.groupBy(key).agg(F.min(order).alias(order)).select(order)
-    return df.join(firsts, on=order, how="left_semi")
+    return _chosen(df, key, F.min_by(F.struct(*df.columns), order))
 
 
 def latest_per_key(df: DataFrame, key: str = "link", time_col: str = "seen_at",
                    tiebreak: str = "row_id") -> DataFrame:
-    """Keep, for each non-null ``key``, the row latest by ``(time_col, tiebreak)``."""
-    keyed = df.where(F.col(key).isNotNull())
-    latest = (
-        keyed.groupBy(key)
-        .agg(F.max(F.struct(F.col(time_col), F.col(tiebreak))).alias("_m"))
-        .select(F.col("_m").getField(tiebreak).alias(tiebreak))
-    )
-    return keyed.join(latest, on=tiebreak, how="left_semi")
+    """Keep, for each non-null ``key``, one row latest by ``(time_col, tiebreak)``."""
+    latest = F.max_by(F.struct(*df.columns), F.struct(time_col, tiebreak))
+    return _chosen(df.where(F.col(key).isNotNull()), key, latest)
+
+
+def _chosen(df: DataFrame, key: str, row) -> DataFrame:
+    return df.groupBy(F.col(key).alias("_key")).agg(row.alias("_row")).select("_row.*")

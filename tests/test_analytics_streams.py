@@ -125,3 +125,42 @@ def test_streams_restart_and_match_batch(spark, scratch):
         F.count(F.lit(1)).alias("s"), F.count_distinct("link").alias("l"))
     assert rows_of(hourly.select("window_start", "sightings", "links")) == rows_of(exact)
     assert first_per_key(batch).count() == batch.select("link").distinct().count()
+
+
+def test_upserts_survive_a_stop_before_the_commit(spark, scratch):
+    """A batch that was written but not committed runs again and must change nothing."""
+    landing = os.path.join(scratch, "landing")
+    _write_parts(spark, _odd_rows(), landing, 1)
+    source = lambda: spark.readStream.schema(RAW_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
+    folders = [os.path.join(scratch, name) for name in ("up", "up_ck", "state", "clean", "clean_ck")]
+    runs = [(lambda: SJ.stream_listing_upsert(source(), *folders[:2]), folders[1]),
+            (lambda: SJ.stream_clean_listings(source(), *folders[2:]), folders[4])]
+    for run, checkpoint in runs:
+        before = sorted(map(tuple, run().collect()), key=repr)
+        commits = os.path.join(checkpoint, "commits")
+        for name in os.listdir(commits):
+            os.remove(os.path.join(commits, name))
+        assert sorted(map(tuple, run().collect()), key=repr) == before and before
+
+
+def test_hours_do_not_depend_on_the_time_zone(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    _write_parts(spark, _odd_rows(), landing, 1)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        source = spark.readStream.schema(RAW_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
+        hourly = SJ.stream_hourly_sightings(source, os.path.join(scratch, "t"), os.path.join(scratch, "c"))
+        found = {r.window_start: r.sightings for r in hourly.collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    hours = [r[9].replace(minute=0, second=0, microsecond=0) for r in _odd_rows()]
+    assert found == {h: hours.count(h) for h in hours}
+
+
+def test_malformed_links_stay_as_written():
+    from immolake.operators.extract import absolute_url
+
+    assert absolute_url("https://x.test/a", "http://[broken") == "http://[broken"
+    assert absolute_url("https://x.test/a", "/b") == "https://x.test/b"
+    assert absolute_url(None, "/b") == "/b"
