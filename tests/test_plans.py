@@ -13,7 +13,9 @@ def test_cleaning_plan_has_no_python_and_no_window(spark, sf001):
     plan = _plan(jobs.clean_listings(spark, sf001))
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "Window" not in plan
-    assert "HashAggregate" in plan
+    # The first copy of each link: one scan, combined before the only shuffle by link, no join back.
+    assert "partial_min_by" in plan and "Join" not in plan
+    assert plan.count("FileScan") == 1
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
