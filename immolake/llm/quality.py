@@ -2,10 +2,14 @@
 
 Each document gets a few measures: symbols, repeated lines and repeated passages per word,
 and the mean word length. Quantile sketches of these measures are built per language and
-source in one pass and merged upwards, so that a small source borrows the thresholds of its
-language, and a small language those of the whole corpus. A document far outside the usual
-range of its group is rejected. The middle half of a group sets the range, so junk does not
-move it until it makes up a quarter of the group.
+source in one pass and merged upwards. The fewer documents a source has, the more its
+thresholds are those of its language, and a small language leans on the whole corpus alike.
+
+A document far outside the usual range of its group is rejected. The upper limit is reckoned
+from the median and the lower quartile, the lower limit from the median and the upper one, so
+junk does not widen a limit until it makes up half of the source. Beyond that the language
+decides: no limit lies further out than a fixed margin from its quartiles. A kind of text that
+is odd for its language is therefore kept only where it makes up a quarter of the language.
 
 Odd input: a null text has no words; documents below ``MIN_WORDS`` words or with too many
 repeated words are rejected whatever their group; null languages and sources form groups of
@@ -25,9 +29,9 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 WINDOW_WORDS = 8
 SYMBOLS = "#*$%&|<>"
-#: Documents that a group needs for thresholds of its own.
+#: Documents that a group needs for thresholds entirely of its own.
 MIN_GROUP = 300
-#: A threshold lies this many middle ranges (upper less lower quartile) from the median.
+#: A threshold lies this many middle ranges (twice the way from the median to a quartile) from the median.
 REACH = 6.0
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long"
@@ -88,30 +92,48 @@ def _measures(c: str) -> dict:
     return {name: F.try_divide(F.col(f"{c}.{a}"), F.col(f"{c}.{b}")) for name, (a, b) in parts.items()}
 
 
+def _ranges() -> list:
+    """For each sketched measure its usual range, the range around its quartiles, and how far the group stands for itself."""
+    ranges = []
+    for name, (_, least, _) in MEASURES.items():
+        low, mid, high = (F.kll_sketch_get_quantile_double(F.col(name), F.lit(q)) for q in (0.25, 0.5, 0.75))
+        measured, margin = F.kll_sketch_get_n_double(F.col(name)), F.lit(REACH * least)
+        ranges.append(F.when(measured > 0, F.struct(
+            F.least(measured / MIN_GROUP, F.lit(1.0)).alias("share"),
+            (mid - F.greatest(2 * REACH * (high - mid), margin)).alias("least"), (mid + F.greatest(2 * REACH * (mid - low), margin)).alias("most"),
+            (low - margin).alias("floor"), (high + margin).alias("ceiling"))).alias(name))
+    return ranges
+
+
+def _blended(name: str, bound: str, own: str, broader: str):
+    """A bound of a group, moved towards that of the broader group where it has few documents."""
+    share, value, other = F.col(f"{own}.{name}.share"), F.col(f"{own}.{name}.{bound}"), F.col(f"{broader}.{name}.{bound}")
+    return F.coalesce(share * value + (1 - share) * other, other)
+
+
 def group_thresholds(measured: DataFrame) -> DataFrame:
     """Rows (lang, source, ``limits``) from rows (lang, source, ``counts``).
 
     ``limits`` has for each measure the least and the greatest usual value.
     """
-    sketches = measured.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(name) for name, m in _measures("counts").items()])
-    sketches = stored(sketches)
+    sketches = stored(measured.groupBy("lang", "source").agg(
+        *[F.kll_sketch_agg_double(m).alias(name) for name, m in _measures("counts").items()]))
 
     def merged(*keys):
-        return sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in MEASURES])
-
-    by_lang = merged("lang").select("lang", F.struct("n", *MEASURES).alias("by_lang"))
-    overall = merged().select(F.struct("n", *MEASURES).alias("overall"))
-    own = F.struct("n", *MEASURES)
-    chosen = (sketches.alias("s").join(F.broadcast(overall)).join(by_lang.alias("l"), F.expr("s.lang <=> l.lang"))
-              .select("s.lang", "s.source", F.when(F.col("s.n") >= MIN_GROUP, own)
-                      .when(F.col("by_lang.n") >= MIN_GROUP, F.col("by_lang")).otherwise(F.col("overall")).alias("of")))
+        return sketches.groupBy(*keys).agg(*[F.kll_merge_agg_double(name).alias(name) for name in MEASURES])
+
+    overall = merged().select(F.struct(*_ranges()).alias("overall"))
+    languages = merged("lang").select("lang", F.struct(*_ranges()).alias("own")).join(F.broadcast(overall)).select("lang", F.struct(*[
+        F.struct(*[_blended(name, bound, "own", "overall").alias(bound) for bound in ("least", "most", "floor", "ceiling")]).alias(name)
+        for name in MEASURES]).alias("by_lang"))
+    sources = sketches.select("lang", "source", F.struct(*_ranges()).alias("own"))
     limits = []
-    for name, (_, least, both) in MEASURES.items():
-        low, mid, high = (F.kll_sketch_get_quantile_double(F.col(f"of.{name}"), F.lit(q)) for q in (0.25, 0.5, 0.75))
-        reach = REACH * F.greatest(high - low, F.lit(least))
-        limits.append(F.struct((mid - reach if both else F.lit(float("-inf"))).alias("least"), (mid + reach).alias("most")).alias(name))
-    return chosen.select("lang", "source", F.struct(*limits).alias("limits"))
+    for name, (_, _, both) in MEASURES.items():
+        least = F.greatest(_blended(name, "least", "own", "by_lang"), F.col(f"by_lang.{name}.floor")) if both else F.lit(float("-inf"))
+        most = F.least(_blended(name, "most", "own", "by_lang"), F.col(f"by_lang.{name}.ceiling"))
+        limits.append(F.struct(least.alias("least"), most.alias("most")).alias(name))
+    return (sources.alias("s").join(languages.alias("l"), F.expr("s.lang <=> l.lang"))
+            .select("s.lang", "s.source", F.struct(*limits).alias("limits")))
 
 
 def _usual(c: str, limits: str):

@@ -42,3 +42,21 @@ def test_thresholds_follow_the_group(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {n for n, (_, good) in judged.items() if good}
     assert quality.judge(docs.limit(0)).collect() == quality.keep_good(docs.limit(0)).collect() == []
+
+
+def test_junk_heavy_sources_keep_their_limits(spark):
+    """Made-up texts; in some sources many share a fault: symbols in three of ten words, or half of the lines repeated."""
+    rng = random.Random(2)
+
+    def text(fault):
+        words = [f"w{rng.randrange(10**6)}" + "#" * (fault == "symbols" and n % 10 < 3) for n in range(60)]
+        lines = [" ".join(words[at: at + 6]) for at in range(0, 60, 6)]
+        return "\n".join(lines + words[:1] * 12 if fault == "lines" else lines)
+
+    made = [(source, fault if n % 10 < tenths else None) for source, size, tenths, fault in [
+        ("clean", 1500, 0, None), ("mixed", 400, 4, "lines"), ("spam", 350, 8, "symbols"), ("small", 40, 4, "symbols")] for n in range(size)]
+    docs = spark.createDataFrame([(n, text(fault), "en", source) for n, (source, fault) in enumerate(made)] + [(-1, None, "xx", "empty")],
+                                 "doc_id long, text string, lang string, source string")
+    judged = {r.doc_id: (r.base_failed, r.kept) for r in quality.judge(docs).collect()}
+    assert judged.pop(-1) == (True, False)
+    assert judged == {n: (False, fault is None) for n, (_, fault) in enumerate(made)}
