@@ -3,8 +3,9 @@
 A notice compresses to almost nothing once the compressor knows its wording. Around each
 phrase that licences use, a block of text is compressed alone and again with each template
 as raw zstandard dictionary. Templates are ranked by the bytes they save, as a share of their
-own compressed size. The best few are then compared with the block word by word, and the one
-with the fewest differences is reported if hardly any are left.
+own compressed size. The best are then laid over the text word by word, with the phrase in its
+place, and the one with the fewest differences is reported if hardly any are left. A notice
+thus never hides another that stands before or after it.
 
 Version numbers are not compared but reported: each licence's name takes the one found.
 
@@ -16,7 +17,6 @@ play no part. Texts are searched whole.
 from __future__ import annotations
 
 import re
-from difflib import SequenceMatcher
 from typing import NamedTuple
 
 import pandas as pd
@@ -95,24 +95,47 @@ def _templates(notices) -> list[_Template]:
     return found
 
 
-def _compare(words: list[re.Match], template: _Template) -> tuple[int, int, int, str]:
-    """Differing words, first and last matching word, and the version number."""
-    own = ["#" if w[0][0].isdigit() else w[0].lower() for w in words]
-    same = [m for m in SequenceMatcher(None, own, template.words, autojunk=False).get_matching_blocks() if m.size]
-    if not same:
-        return len(template.words), 0, 0, ""
-    first, last = same[0].a, same[-1].a + same[-1].size
-    matched = sum(m.size for m in same)
-    version = next((words[m.a + i][0] for m in same for i in range(m.size) if own[m.a + i] == "#"), "")
-    return len(template.words) - matched + (last - first) - matched, first, last, version
+def _plain(word: str) -> str:
+    """A word as templates have it: in small letters, numbers as ``#``."""
+    return "#" if word[0].isdigit() else word.lower().replace("licence", "license")
+
+
+def _lay(wanted: list[str], own: list[str]) -> tuple[int, int]:
+    """Least number of differences between ``wanted`` and a beginning of ``own``, and the length of that beginning."""
+    slack = 1 + len(wanted) // 8
+    row = list(range(min(len(own), len(wanted) + slack) + 1))
+    for at, word in enumerate(wanted):
+        low, high = max(0, at + 1 - slack), min(len(row), at + 2 + slack)
+        new = [10**9] * len(row)
+        for n in range(low, high):
+            new[n] = row[n] + 1
+            if n:
+                new[n] = min(new[n], new[n - 1] + 1, row[n - 1] if own[n - 1] == word else 10**9)
+        row = new
+    least = min(row)
+    return least, row.index(least)
+
+
+def _compare(words: list[str], at: int, template: _Template) -> tuple[int, int, int] | None:
+    """Number of differing words, first word and end of the template laid over word ``at``; None if too much differs."""
+    best = None
+    for n, word in enumerate(template.words):
+        if word == words[at]:
+            before, back = _lay(template.words[:n][::-1], words[:at][::-1])
+            after, on = _lay(template.words[n + 1:], words[at + 1:])
+            if best is None or before + after < best[0]:
+                best = before + after, at - back, at + 1 + on
+    return best if best and best[0] <= MAX_DIFFERENT * len(template.words) else None
 
 
 def find_notices(text: str | None, templates: list[_Template]) -> list[Notice]:
     """All notices of a text in order."""
     import zstandard
 
+    text = text or ""
     plain, found, done = zstandard.ZstdCompressor(level=3), [], 0
-    for phrase in re.finditer(PHRASES, text or ""):
+    widest = max((t.reach for t in templates), default=0)
+    for phrase in re.finditer(PHRASES, text):
         if phrase.start() < done:
             continue
         ranked = []
@@ -120,13 +143,15 @@ def find_notices(text: str | None, templates: list[_Template]) -> list[Notice]:
             block = text[max(done, phrase.start() - t.reach): phrase.end() + t.reach].lower().encode()
             ranked.append(((len(plain.compress(block)) - len(t.compressor.compress(block))) / t.size, t))
         ranked.sort(key=lambda x: -x[0])
-        best = None
+        places = list(WORD.finditer(text, max(done, phrase.start() - widest), phrase.end() + widest))
+        at = next(n for n, w in enumerate(places) if w.end() > phrase.start())
+        words, best = [_plain(w[0]) for w in places], None
         for saved, t in ranked[:COMPARED]:
-            start = max(done, phrase.start() - t.reach)
-            words = list(WORD.finditer(text, start, phrase.end() + t.reach))
-            different, first, last, version = _compare(words, t)
-            if different <= MAX_DIFFERENT * len(t.words) and (best is None or (different, -len(t.words)) < best[0]):
-                best = (different, -len(t.words)), Notice(t.license.replace("#", version), words[first].start(), words[last - 1].end(), saved, different)
+            laid = _compare(words, at, t)
+            if laid and (best is None or (laid[0], -len(t.words)) < best[0]):
+                different, first, end = laid
+                version = next((w[0] for w in places[first:end] if w[0][0].isdigit()), "")
+                best = (different, -len(t.words)), Notice(t.license.replace("#", version), places[first].start(), places[end - 1].end(), saved, different)
         if best:
             found.append(best[1])
             done = best[1].end

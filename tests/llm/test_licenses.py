@@ -25,6 +25,15 @@ def test_notices(templates, text, found):
     assert [n.license for n in licenses.find_notices(text, templates)] == found
 
 
+@pytest.mark.parametrize("text, found", [
+    ("Released under the MIT License. Licensed under the Apache License, Version 2.0.", ["MIT", "Apache-2.0"]),
+    ("Licensed under the Apache License, Version 2.0. Released under the MIT License.", ["Apache-2.0", "MIT"]),
+    ("Released under the MIT License. Released under the MIT License.", ["MIT", "MIT"]),
+])
+def test_neighbouring_notices(templates, text, found):
+    assert [n.license for n in licenses.find_notices(text, templates)] == found
+
+
 def test_every_template_is_found_in_other_text(templates):
     for name, notice in licenses.NOTICES:
         text = f"Some words of the page stand before it. {notice.replace('#', '4.1')}. And some more of them come after it."
