@@ -7,7 +7,10 @@ own compressed size. The best are then laid over the text word by word, with the
 place, and the one with the fewest differences is reported if hardly any are left. A notice
 thus never hides another that stands before or after it.
 
-Version numbers are not compared but reported: each licence's name takes the one found.
+Which words differ decides: the names that tell licences apart have to be the same, a few
+words such as "the terms of" may be more or fewer in any notice. Version numbers are not
+compared but reported: each licence's name takes the one found. SPDX tags are read as they
+stand, with a row for each licence they name.
 
 Odd input: null and empty texts have no notices; a text with several notices gets a row for
 each; repeated rows each get theirs; an empty table gives an empty result; other columns
@@ -35,6 +38,10 @@ NOTICES = [
     ("GPL-#", "Licensed under the GNU General Public License, version #"),
     ("GPL-#-or-later", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
                        "Software Foundation; either version # of the License, or (at your option) any later version"),
+    ("GPL-#", "Licensed under the GNU GPL, version #"),
+    ("LGPL-#", "Licensed under the GNU LGPL, version #"),
+    ("AGPL-#", "Licensed under the GNU AGPL, version #"),
+    ("MPL-#", "Licensed under the Mozilla Public License, version #"),
     ("LGPL-#", "Licensed under the GNU Lesser General Public License, version #"),
     ("LGPL-#-or-later", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the "
                         "Free Software Foundation; either version # of the License, or (at your option) any later version"),
@@ -54,15 +61,29 @@ NOTICES = [
     ("CC-BY-#", "licensed under a Creative Commons Attribution # International License"),
     ("CC-BY-SA-#", "licensed under a Creative Commons Attribution-ShareAlike # International License"),
     ("CC-BY-NC-#", "licensed under a Creative Commons Attribution-NonCommercial # International License"),
+    # The second of two licences to choose from.
+    ("MIT", "or the MIT License"),
+    ("MIT", "and the MIT License"),
+    ("Apache-#", "Apache License, Version #"),
+    ("GPL-#", "GNU General Public License, version #"),
 ]
 
 #: Phrases of which each notice above has one.
 PHRASES = (r"(?i)licen[cs]e|permission is hereby granted|permission to use, copy|redistribution and use|redistribute it"
            r"|public domain|creative commons")
 WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
+SPDX_TAG = re.compile(r"(?i)SPDX-License-Identifier:[ \t]*((?:[(]|[\w.+-]+|[)]|[ \t]+(?=[(\w)]))+)")
+SPDX_NAME = re.compile(r"(?i)(?:\bWITH[ \t]+[\w.+-]+)|([\w.+-]*\w[+]?)")
 #: Templates that are compared word by word, and the share of their words that may differ.
-COMPARED = 8
+COMPARED = 16
 MAX_DIFFERENT = 0.1
+#: Words that say nothing about which licence it is, and how many of them may differ in a notice of any length.
+FREE_WORDS = frozenset("a an the this these is are of and terms conditions version v licensed released distributed available published "
+                       "work software code project program gnu license".split())
+MAX_FREE = 5
+#: Words that tell licences apart.
+NAME_WORDS = frozenset("mit apache gpl lgpl agpl general lesser library affero mozilla bsd isc cc nc nd sa attribution sharealike noncommercial "
+                       "noderivatives noderivs".split())
 
 
 class Notice(NamedTuple):
@@ -100,17 +121,25 @@ def _plain(word: str) -> str:
     return "#" if word[0].isdigit() else word.lower().replace("licence", "license")
 
 
+def _weight(word: str) -> int:
+    """What a differing word counts: free words one, others a thousand, names a million."""
+    return 1 if word in FREE_WORDS else 10**6 if word in NAME_WORDS else 1000
+
+
 def _lay(wanted: list[str], own: list[str]) -> tuple[int, int]:
-    """Least number of differences between ``wanted`` and a beginning of ``own``, and the length of that beginning."""
-    slack = 1 + len(wanted) // 8
-    row = list(range(min(len(own), len(wanted) + slack) + 1))
+    """Least weight of differences between ``wanted`` and a beginning of ``own``, and the length of that beginning."""
+    slack = MAX_FREE + len(wanted) // 8
+    row = [0]
+    for word in own[: len(wanted) + slack]:
+        row.append(row[-1] + _weight(word))
     for at, word in enumerate(wanted):
+        missing = 10**6 if word == "#" else _weight(word)
         low, high = max(0, at + 1 - slack), min(len(row), at + 2 + slack)
         new = [10**9] * len(row)
         for n in range(low, high):
-            new[n] = row[n] + 1
+            new[n] = row[n] + missing
             if n:
-                new[n] = min(new[n], new[n - 1] + 1, row[n - 1] if own[n - 1] == word else 10**9)
+                new[n] = min(new[n], new[n - 1] + _weight(own[n - 1]), row[n - 1] if own[n - 1] == word else 10**9)
         row = new
     least = min(row)
     return least, row.index(least)
@@ -125,7 +154,11 @@ def _compare(words: list[str], at: int, template: _Template) -> tuple[int, int,
             after, on = _lay(template.words[n + 1:], words[at + 1:])
             if best is None or before + after < best[0]:
                 best = before + after, at - back, at + 1 + on
-    return best if best and best[0] <= MAX_DIFFERENT * len(template.words) else None
+    if best is None:
+        return None
+    others, free = divmod(best[0], 1000)
+    allowed = MAX_DIFFERENT * len(template.words)
+    return (others + free, *best[1:]) if others <= allowed and others + free <= max(MAX_FREE, allowed) else None
 
 
 def find_notices(text: str | None, templates: list[_Template]) -> list[Notice]:
@@ -138,6 +171,16 @@ def find_notices(text: str | None, templates: list[_Template]) -> list[Notice]:
     for phrase in re.finditer(PHRASES, text):
         if phrase.start() < done:
             continue
+        tag = SPDX_TAG.match(text, phrase.start() - 5) if phrase.start() >= 5 else None
+        if tag:
+            names = [m for m in SPDX_NAME.finditer(text, *tag.span(1)) if m[1]]
+            # Names are joined by operators; what follows without one is other text.
+            for n, name in enumerate(names[::2]):
+                if n and names[2 * n - 1][0].upper() not in ("AND", "OR"):
+                    break
+                found.append(Notice(name[0], name.start() if n else tag.start(), name.end(), 1.0, 0))
+                done = name.end()
+            continue
         ranked = []
         for t in templates:
             block = text[max(done, phrase.start() - t.reach): phrase.end() + t.reach].lower().encode()

@@ -28,12 +28,35 @@ def test_notices(templates, text, found):
 @pytest.mark.parametrize("text, found", [
     ("Released under the MIT License. Licensed under the Apache License, Version 2.0.", ["MIT", "Apache-2.0"]),
     ("Licensed under the Apache License, Version 2.0. Released under the MIT License.", ["Apache-2.0", "MIT"]),
+    ("Licensed under the MIT License or the Apache License, Version 2.0, as you like.", ["MIT", "Apache-2.0"]),
+    ("Licensed under the Apache License, Version 2.0 or the MIT License.", ["Apache-2.0", "MIT"]),
     ("Released under the MIT License. Released under the MIT License.", ["MIT", "MIT"]),
+    ("Licensed under the Apache License 2.0. Licensed under the Apache License, Version 2.0", ["Apache-2.0", "Apache-2.0"]),
 ])
 def test_neighbouring_notices(templates, text, found):
     assert [n.license for n in licenses.find_notices(text, templates)] == found
 
 
+@pytest.mark.parametrize("text, found", [
+    ("Licensed under the Apache License 2.0", ["Apache-2.0"]),
+    ("It is licensed under the terms of the MIT license.", ["MIT"]),
+    ("Distributed under the terms of the MIT licence", ["MIT"]),
+    ("Licensed under the GNU GPL, version 3", ["GPL-3"]),
+    ("Licensed under the GPL v3", ["GPL-3"]),
+    ("licensed under the Mozilla Public License 2.0", ["MPL-2.0"]),
+    ("// SPDX-License-Identifier: GPL-2.0-or-later\nint x;", ["GPL-2.0-or-later"]),
+    ("SPDX-License-Identifier: (MIT OR Apache-2.0) AND BSD-3-Clause */", ["MIT", "Apache-2.0", "BSD-3-Clause"]),
+    ("# SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note", ["GPL-2.0"]),
+    ("Licensed under the Apache License", []),
+    ("Licensed under the Open Elvis License 2.0", []),
+    ("Licensed under the Elvis Public License, version 2", []),
+    ("We licensed a tune from MIT.", []),
+    ("Licensed under CC0 1.0", []),
+])
+def test_wordings(templates, text, found):
+    assert [n.license for n in licenses.find_notices(text, templates)] == found
+
+
 def test_every_template_is_found_in_other_text(templates):
     for name, notice in licenses.NOTICES:
         text = f"Some words of the page stand before it. {notice.replace('#', '4.1')}. And some more of them come after it."
