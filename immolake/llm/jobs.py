@@ -36,7 +36,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judged_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether to crawl the address of each page, and the rule that says so."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
-    return url_filter.judge(pages, ADDRESS_RULES).drop("url")
+    texts = read_table(spark, tables_dir, "documents").select("text")
+    return url_filter.judge(pages, ADDRESS_RULES, texts=texts).drop("url")
 
 
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:

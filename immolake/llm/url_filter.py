@@ -3,9 +3,9 @@
 A rule names a host, which covers all its subdomains, and the beginning of a path; of several
 that fit, the longest decides. Other addresses are judged by their words. Host names run
 words together, so each name is split by a unigram model (Viterbi: the split with the most
-likely words), and multinomial naive Bayes compares how likely the words of host and path
-are among unwanted and among ordinary sites. Both models are counted on the labelled names
-below.
+likely words), counted on the paths of all addresses, on texts if there are any, and on the
+labelled names below. Multinomial naive Bayes, counted on the labelled names, then compares
+how likely the words of host and path are among unwanted and among ordinary sites.
 
 Odd input: a null address, or one without ``://``, has an empty host and path, fits no rule
 and is allowed; words that no labelled name holds speak for neither side; repeated rows are
@@ -25,34 +25,68 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Names of unwanted sites: gambling, adult, fake goods, loans, adverts, link farms.
+#: Names of unwanted sites: gambling, adult, fake goods, pills, loans, quick money, adverts, link farms, pirated files.
 UNWANTED_NAMES = """
-casino win, casino bonus, online casino, free casino games, free bets, sports bets, bet and win, betting tips, poker jackpot,
-poker room, lucky slots, slots win, free spins, roulette online, lottery win, win free cash, mega jackpot, cheap pills, diet pills,
-pills online, pharmacy discount, cheap meds, buy viagra, weight loss pills, adult site, adult chat, adult dating, adult video, sex chat,
-sex cams, hot girls, live cams, xxx video, porn tube, free porn, escort girls, replica watches, cheap replica bags, payday loans,
-fast loans, instant cash loans, easy cash, bad credit loans, crypto profit, bitcoin doubler, get rich fast, make money fast, ads track,
-ads click, ad server, ads network, banner ads, pop ads, click track, track pixel, affiliate clicks, spam farm, link farm, spam mail,
-seo links, buy backlinks, cheap seo, buy followers, buy likes, free gift cards, win phone, prize winner, claim your prize,
-warez download, crack serial keys, keygen download, torrent warez
+casino bonus, online casino, free casino games, casino royale, sports bets, bet and win, betting tips, poker jackpot, poker room, lucky
+slots, slots win, slot machines, free spins, roulette online, roulette wheel, lottery win, win free cash, mega jackpot, online gambling,
+gambling sites, gambling bonus, gamble now, best casinos, best odds, baccarat online, live baccarat, blackjack table, bingo bonus, craps
+dice, sportsbook odds, bookmaker odds, wager bonus, bettor picks, high roller vip, keno lotto, lotto winner, jackpots daily, casinos
+online, bets today, diet pills, pills online, pharmacy discount, cheap meds, buy viagra, weight loss pills, generic cialis, buy xanax,
+tramadol online, levitra pills, steroids shop, slimming pills, male enhancement, penis enlargement, no prescription meds, valium online,
+ambien online, adult site, adult chat, adult dating, adult video, adult movies, adult toys, adult tube, adult pics, adult webcams, adult
+stars, adult blog, casino blog, spam blog, sex chat, sex cams, hot girls, live cams, xxx video, porn tube, free porn, escort girls, nude
+girls, nude pics, naked girls, naked cams, erotic stories, erotica video, milf porn, hentai tube, fetish cams, webcam girls, camgirls
+live, hookup tonight, sexy singles, horny singles, strip club cams, stripper cams, escorts vip, hardcore xxx, nudes leaked, replica
+watches, cheap replica bags, replica rolex, fake rolex, rolex cheap, fake gucci, gucci outlet cheap, vuitton replica, counterfeit bags,
+knockoff handbags, fake passport, fake diploma, buy diploma, payday loans, fast loans, instant cash loans, easy cash, bad credit loans,
+payday advance, loan approval instant, debt relief fast, crypto profit, bitcoin doubler, get rich fast, make money fast, forex signals,
+forex profit, binary options, crypto airdrop, passive income, double your bitcoin, millionaire secret, earn cash online, ads click, ad
+server, ads network, banner ads, pop ads, click track, track pixel, affiliate clicks, popunder ads, popup ads, adserver click, clickbait
+ads, ad tracker, doorway pages, tracking pixel, affiliate offers, link farm, spam mail, spam links, seo links, buy backlinks, cheap seo,
+buy followers, buy likes, backlinks cheap, free gift cards, win phone, prize winner, claim your prize, free giveaway, giveaway prize, free
+iphone, free vbucks, survey rewards, warez download, crack serial keys, keygen download, torrent warez, cracked software, cracked games,
+pirated movies, nulled scripts, torrents free, serial keygen, free hacks, cheats hacks
 """
 #: Names of ordinary sites.
 ORDINARY_NAMES = """
 city news, daily news, evening post, weather today, sports news, football club, tennis club, rowing club, town library, public library,
-city museum, art museum, history museum, science journal, physics journal, medical journal, open science, the times, the post,
-the herald, garden tips, garden club, cooking school, bread and butter, easy recipes, my recipes, family recipes, home and garden,
-travel guide, city guide, mountain guide, hotel by the lake, river boat tours, bus times, train times, city transport, school board,
-high school, music school, language school, state university, university press, open university, student union, book shop, book club,
-book reviews, film reviews, film club, music reviews, game reviews, phone reviews, computer club, code academy, free software,
-open source, software library, software download, data science, map of the world, world atlas, world health, health centre,
-children hospital, animal hospital, doctor and nurse, pharmacy museum, farm shop, organic farm, dairy farm, wood and stone, stone bridge,
-bike repair, car repair, race track, bank of the north, credit union, tax office, job centre, law office, court reports, city council,
-parliament today, election results, blog about birds, bird watch, bee keeper, dog training, cat lovers, photo blog, travel blog,
-video archive, radio archive, live music, live concerts, online dictionary, online encyclopedia, online courses, charity run, rescue team,
-fire brigade, sea and coast, harbour office, wind power, solar power, energy agency, video lectures, chat with experts, gift shop
+city museum, art museum, history museum, science journal, physics journal, medical journal, open science, the times, the post, the herald,
+garden tips, garden club, cooking school, bread and butter, easy recipes, my recipes, family recipes, home and garden, travel guide, city
+guide, mountain guide, hotel by the lake, river boat tours, bus times, train times, city transport, school board, high school, music
+school, language school, state university, university press, open university, student union, book shop, book club, book reviews, film
+reviews, film club, music reviews, game reviews, phone reviews, computer club, code academy, free software, open source, software library,
+software download, data science, map of the world, world atlas, world health, health centre, children hospital, animal hospital, doctor
+and nurse, pharmacy museum, farm shop, organic farm, dairy farm, wood and stone, stone bridge, bike repair, car repair, race track, bank
+of the north, credit union, tax office, job centre, law office, court reports, city council, parliament today, election results, blog
+about birds, bird watch, bee keeper, dog training, cat lovers, photo blog, travel blog, video archive, radio archive, live music, live
+concerts, online dictionary, online encyclopedia, online courses, charity run, rescue team, fire brigade, sea and coast, harbour office,
+wind power, solar power, energy agency, video lectures, chat with experts, gift shop, best books, best practice, best of the city, daily
+bread, watch repair, watch museum, clock maker, table tennis, card games, board games, video games, game studio, wheel and tyre, cheap
+flights, cheap travel, free museum days, free lessons, hot soup, hot springs, single parents, girls school, girls football, boys choir,
+women health, men health, adult education, sex education, health advice, prescription advice, pharmacy school, hospital pharmacy, weight
+training, home loans, student loans, credit report, money advice, income tax, tax advice, savings bank, investment news, business news,
+market news, stock market, cash and coin museum, gift ideas, phone repair, mobile phones, web design, web server, mail server, network
+security, software scripts, keys and locks, machine tools, washing machines, vip lounge airport, royal palace, royal society, strip of
+land, outlet store, hand made bags, leather bags, fashion news, passport office, diploma courses, survey of the land, movies today, movie
+reviews, stories for children, short stories, pages of history, links golf, golf club, swimming club, chess club, dance school, theatre
+tickets, concert hall, opera house, orchestra concerts, jazz club, national park, forest walks, camping guide, ski resort, island ferry,
+railway history, airport transfer, taxi service, road works, police station, army museum, church choir, temple garden, wedding flowers,
+baby names, family tree, pet care, horse riding, fish market, wine tasting, coffee house, tea room, pizza kitchen, bakery shop, vegetable
+garden, plant nursery, furniture maker, paint and paper, building supplies, house plans, city architects, engineering college, chemistry
+lab, biology notes, maths lessons, english grammar, german lessons, french lessons, translation service, news archive, press office,
+magazine shop, radio station, television guide, government services, embassy office, human rights, legal advice, insurance advice, pension
+office, labour union, trade fair, export office, steel works, water supply, waste collection, climate research, ocean research, space
+agency, astronomy club, weather station
 """
 
 
+#: Sightings that every word has on either side from the start.
+SMOOTHING = 0.3
+#: Words counted on the tables that the unigram model takes: so many of the most frequent, of a length that tells them from stray letters.
+COUNTED_WORDS = 50_000
+COUNTED_LENGTHS = 3, 20
+
+
 class Rule(NamedTuple):
     """``verdict`` for all addresses below ``host`` and its subdomains whose path starts with ``path``."""
 
@@ -71,14 +105,27 @@ class NameModel(NamedTuple):
     weights: dict[str, float]
 
 
-def fit(unwanted: str = UNWANTED_NAMES, ordinary: str = ORDINARY_NAMES) -> NameModel:
-    """Count both models on names written as separate words."""
+def count_words(texts: DataFrame) -> dict[str, int]:
+    """The most frequent words in all string columns of ``texts``."""
+    words = F.explode(F.split(F.lower(F.concat_ws(" ", *texts.columns)), r"[^\p{L}]+"))
+    counted = (texts.select(words.alias("word")).where(F.length("word").between(*COUNTED_LENGTHS))
+               .groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(COUNTED_WORDS))
+    return {r.word: r.n for r in counted.collect()}
+
+
+def fit(unwanted: str = UNWANTED_NAMES, ordinary: str = ORDINARY_NAMES, counted: dict[str, int] | None = None) -> NameModel:
+    """Count both models on names written as separate words; ``counted`` words and labelled ones weigh alike in splits."""
     names = [[name.split() for name in text.split(",")] for text in (unwanted, ordinary)]
     bad, good = (Counter(word for name in side for word in name) for side in names)
     total = bad + good
     size = total.total()
-    weights = {w: math.log((bad[w] + 1) / (bad.total() + len(total))) - math.log((good[w] + 1) / (good.total() + len(total))) for w in total}
-    return NameModel({w: math.log(n / size) for w, n in total.items()}, -math.log(size), max(map(len, total)),
+    bad_total, good_total = (side.total() + SMOOTHING * len(total) for side in (bad, good))
+    weights = {w: math.log((bad[w] + SMOOTHING) / bad_total) - math.log((good[w] + SMOOTHING) / good_total) for w in total}
+    shares = {w: n / size for w, n in total.items()}
+    if counted:
+        seen = sum(counted.values())
+        shares = {w: (shares.get(w, 0.0) + counted.get(w, 0) / seen) / 2 for w in shares.keys() | counted.keys()}
+    return NameModel({w: math.log(share) for w, share in shares.items()}, math.log(min(shares.values())), max(map(len, shares)),
                      math.log(len(names[0]) / len(names[1])), weights)
 
 
@@ -127,12 +174,14 @@ def host_and_path(url):
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), part(r"(?s)^.*?://[^/?#]*([^?#]*)")
 
 
-def judge(pages: DataFrame, rules: list[Rule], url_col: str = "url") -> DataFrame:
+def judge(pages: DataFrame, rules: list[Rule], url_col: str = "url", texts: DataFrame | None = None) -> DataFrame:
     """``pages`` with ``host``, ``path``, the deciding ``rule`` or null, and ``verdict``: allow or block.
 
-    The rules become one expression; a list of some thousands still fits.
+    ``texts`` has one string column, whose words help to split names. The rules become one
+    expression; a list of some thousands still fits.
     """
-    model = fit()
+    paths = pages.select(host_and_path(F.col(url_col))[1].alias("text"))
+    model = fit(counted=count_words(paths if texts is None else paths.union(texts)))
 
     @F.pandas_udf("boolean")
     def unwanted(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:

@@ -29,6 +29,35 @@ def test_held_out_names(model):
     assert {name for name, x in odds.items() if x > 0} == set(unwanted)
 
 
+def test_wider_topics(model):
+    for name in ["bestgambling", "baccarat-vip", "nude-rolex", "casino-win", "free-bets", "ads-track", "spam-farm", "cheap-pills",
+                 "blog.adult-x.example.com"]:
+        assert url_filter.unwanted_odds(url_filter.address_words(name, model), model) > 0, name
+
+
+def test_each_name_left_out():
+    """Every labelled name, judged by models that were counted without it."""
+    sides = [[name.strip() for name in text.split(",")] for text in (url_filter.UNWANTED_NAMES, url_filter.ORDINARY_NAMES)]
+    right = [0, 0]
+    for side, names in enumerate(sides):
+        for name in names:
+            model = url_filter.fit(*[",".join(x for x in other if x != name) for other in sides])
+            odds = url_filter.unwanted_odds(url_filter.address_words(name.replace(" ", ""), model), model)
+            right[side] += (odds > 0) == (side == 0)
+    assert right[0] > 0.75 * len(sides[0]) and right[1] > 0.85 * len(sides[1]), right
+
+
+def test_words_are_counted_on_tables(spark):
+    texts = spark.createDataFrame([("Sussex, sussex\nis a county ab",), ("http sussex",), (None,)], "text string")
+    counted = url_filter.count_words(texts)
+    assert counted == {"sussex": 3, "county": 1, "http": 1}
+    assert url_filter.split_name("sussexcasino", url_filter.fit()) != ["sussex", "casino"]
+    assert url_filter.split_name("sussexcasino", url_filter.fit(counted=counted)) == ["sussex", "casino"]
+    pages = spark.createDataFrame([("http://sussexcounty.net/",), ("http://sexcams.net/",)], "url string")
+    judged = {r.host: r.verdict for r in url_filter.judge(pages, [], texts=texts).collect()}
+    assert judged["sussexcounty.net"] == "allow" and judged["sexcams.net"] == "block"
+
+
 def test_judge(spark):
     urls = ["http://A.org/x/2?q#f", "https://www.a.org/x/1", "http://ba.org/x/", "http://a.org", "http://casino-win.net/a", "http://b.net/casino/poker#x",
             "http://b.net/?casino", "casino.net/x", "", None, "x://y://z/", "http://B.net/\nx"]
