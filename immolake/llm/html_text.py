@@ -3,8 +3,10 @@
 A page is read as a flat list of text blocks. Each block is described by its word count and
 link density, by those of the blocks before and after it, and by its place: inside an
 article element, inside a container that its tag or name marks as page furniture (menus,
-footers, adverts, notices, forms, reader comments), or neither. A decision tree trained on
-the small table in ``labelled_pages`` keeps the blocks of the article.
+footers, adverts, notices, forms, reader comments), or neither. A form around an article or
+around nearly all words of the page is no furniture: some site builders put whole pages into
+one. A decision tree trained on the small table in ``labelled_pages`` keeps the blocks of the
+article.
 
 White space inside a block becomes one space; kept blocks are joined by a line feed in page
 order. Odd input: null or blank html gives an empty text; unclosed and stray tags are read
@@ -15,6 +17,7 @@ other columns of the input play no part.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -31,7 +34,7 @@ BLOCK_TAGS = frozenset(
     "tfoot th thead tr ul".split())
 #: Elements whose text is never shown as part of the page.
 HIDDEN_TAGS = frozenset("script style noscript template title textarea select button svg math iframe object audio video canvas".split())
-#: Elements that never hold an article, whatever lies inside them.
+#: Elements that never hold an article, whatever lies inside them; forms are an exception where they hold the page.
 FURNITURE_TAGS = frozenset("nav aside footer form menu dialog search".split())
 #: Words in the class or id of containers that hold page furniture.
 FURNITURE_NAMES = frozenset(
@@ -42,6 +45,9 @@ FURNITURE_NAMES = frozenset(
 REMARK_NAMES = frozenset("comment comments commentlist disqus discussion replies reply respond".split())
 ARTICLE_NAMES = frozenset("article entry post story".split())
 
+#: Share of a page's words from which a form holds the page.
+WHOLE_PAGE = 0.9
+
 ARTICLE, OPEN, FURNITURE, CLOSED = range(4)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 FEATURES = ["place", "words", "links", "words_before", "links_before", "words_after", "links_after"]
@@ -57,10 +63,17 @@ class Block(NamedTuple):
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, page_forms: frozenset[int] = frozenset()):
+        """``page_forms``: numbers of the forms, in page order, that hold the page."""
         super().__init__(convert_charrefs=True)
+        self.page_forms = page_forms
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int]] = []
+        # Open elements with their place and the number of the outermost form around them.
+        self.open: list[tuple[str, int, int | None]] = []
+        self.form: int | None = None
+        self.forms = 0
+        self.form_words: Counter[int] = Counter()
+        self.article_forms: set[int] = set()
         self.place, self.hidden, self.linked = OPEN, "", False
         self.parts: list[str] = []
         self.link_parts: list[str] = []
@@ -69,6 +82,8 @@ class _BlockReader(HTMLParser):
         if self.parts:
             words = "".join(self.parts).split()
             if words:
+                if self.form is not None:
+                    self.form_words[self.form] += len(words)
                 linked = len(" ".join(self.link_parts).split())
                 self.blocks.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), min(self.place, FURNITURE)))
             self.parts, self.link_parts = [], []
@@ -79,9 +94,16 @@ class _BlockReader(HTMLParser):
         if tag in BLOCK_TAGS:
             self.end_block()
             self.linked = False
-            self.place = self.place_of(tag, attrs)
+            if tag == "form":
+                if self.form is None:
+                    self.form = self.forms
+                self.forms += 1
+            elif tag in ("article", "main") and self.form is not None:
+                self.article_forms.add(self.form)
+            if tag != "form" or self.forms - 1 not in self.page_forms:
+                self.place = self.place_of(tag, attrs)
             if tag != "hr":
-                self.open.append((tag, self.place))
+                self.open.append((tag, self.place, self.form))
         elif tag in HIDDEN_TAGS:
             self.hidden = tag
         elif tag == "a":
@@ -119,7 +141,7 @@ class _BlockReader(HTMLParser):
             at = next((n for n in range(len(self.open) - 1, -1, -1) if self.open[n][0] == tag), None)
             if at is not None:
                 del self.open[at:]
-                self.place = self.open[-1][1] if self.open else OPEN
+                self.place, self.form = self.open[-1][1:] if self.open else (OPEN, None)
 
     def handle_data(self, data):
         if not self.hidden:
@@ -128,13 +150,20 @@ class _BlockReader(HTMLParser):
                 self.link_parts.append(data)
 
 
-def page_blocks(html: str | None) -> list[Block]:
-    """The text blocks of a page in order."""
-    reader = _BlockReader()
-    reader.feed(html or "")
+def _read(html: str, page_forms: frozenset[int] = frozenset()) -> _BlockReader:
+    reader = _BlockReader(page_forms)
+    reader.feed(html)
     reader.close()
     reader.end_block()
-    return reader.blocks
+    return reader
+
+
+def page_blocks(html: str | None) -> list[Block]:
+    """The text blocks of a page in order."""
+    reader = _read(html or "")
+    enough = WHOLE_PAGE * sum(b.words for b in reader.blocks)
+    page_forms = reader.article_forms | {form for form, words in reader.form_words.items() if words >= enough}
+    return _read(html, frozenset(page_forms)).blocks if page_forms else reader.blocks
 
 
 def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:

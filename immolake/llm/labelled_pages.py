@@ -45,4 +45,8 @@ LABELLED_PAGES = [
     <h1>+Library extends its hours</h1><div>+From next month the town library stays open until ten in the evening on weekdays, as readers had asked for in a survey.</div>
     <div>+Why now?</div><div>+The reading room on the first floor will be staffed by volunteers, who receive a short training before they begin.</div>
     <div><a href=/y>School roof repaired ahead of time</a></div><div><a href=/z>New buses for the eastern suburbs</a></div><div>Imprint</div>""",
+    # The whole page in one form.
+    """<form method=post action=page.aspx id=aspnetForm><div class=menu><a href=/>Start</a> <a href=/t>Trails</a></div>
+    <main><h1>+Bridge on the north trail open again</h1><p>+Walkers can cross the gorge once more, since the new planks were laid and tested last week.</p><p>+Mind the ice.</p></main>
+    <div class=footer>The council looks after all trails in the valley and is glad to hear of fallen trees and missing signs.</div></form>""",
 ]

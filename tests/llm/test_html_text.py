@@ -39,6 +39,15 @@ def test_unnamed_containers(tree):
     assert html_text.article_text(page, tree) == f"{body}\n{body}"
 
 
+def test_pages_inside_a_form(tree):
+    body = "Words that tell the reader something about the subject of this page and go on for a while."
+    menu, foot = "<nav><a href=/>Home</a></nav>", f"<footer>{body}</footer>"
+    assert html_text.article_text(f"<body><form id=f>{menu}<article><p>{body}<p>x</article>{foot}</form>", tree) == f"{body}\nx"
+    assert html_text.article_text(f"<form><div><a href=/>Home</a></div><div>{body}</div><div>{body}</div></form>", tree) == f"{body}\n{body}"
+    assert html_text.article_text(f"<article>{body}</article><form><p>{body}</p></form>", tree) == body
+    assert html_text.article_text(f"<form><main>{body}<form><p>{body}</p></form></main></form>", tree) == body
+
+
 def test_tables(spark):
     pages = spark.createDataFrame([(1, "<article>x</article>", "old"), (1, "<article>x</article>", "old"), (None, None, None)],
                                   "page_id long, html string, text string")
