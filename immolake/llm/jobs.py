@@ -14,7 +14,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.llm import bpe, chat, html_text, licenses, packing, quality, simhash, spotsigs, toxicity, url_filter
+from immolake.llm import (
+    bpe, chat, hard_negatives, html_text, licenses, packing, quality, simhash, spotsigs, toxicity, url_filter, whitening,
+)
 from immolake.session import read_table
 
 #: Addresses to take or to leave whatever their words are.
@@ -118,3 +120,29 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit(*toxicity.training_sample(docs, labels.where(~_held_out("doc_id"))))
     scored = docs.select("doc_id", _held_out("doc_id").alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_AT).cast("int"))
+
+
+def _whole_numbers(vector: str, factor: int, shift: int = 0):
+    """Entries as whole numbers; null for entries that are not finite or leave the range of a long."""
+    def one(c):
+        scaled = F.floor(c.cast("double") * factor)
+        return F.when(F.abs(c.cast("double") * factor) < 2.0 ** 62, scaled.cast("long") + shift)
+    return F.transform(vector, one)
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; every seventh has the next label, so that labels and places disagree."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, tables_dir, "embeddings").select(
+        "vec_id", label.alias("label"), _whole_numbers("embedding", 256).alias("vector"))
+    return hard_negatives.mine(rows, F.col("vec_id") % 100 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings, as whole numbers far from zero, whitened on their eight leading components."""
+    rows = read_table(spark, tables_dir, "embeddings").select("vec_id", _whole_numbers("embedding", 1024, 100_000).alias("vector"))
+    white = whitening.whiten(rows, 8)
+    # A deviation beyond the range of a long is null.
+    return white.select("vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error",
+                        F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")
