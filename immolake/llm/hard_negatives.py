@@ -72,7 +72,7 @@ class MultiIndex:
         cell = codes[0] * len(books[1]) + codes[1]
         order = np.argsort(cell, kind="stable")
         self.vectors, self.ids, self.labels = vectors[order], ids[order], labels[order]
-        self.starts = np.searchsorted(cell[order], np.arange(len(books[0]) * len(books[1]) + 1))
+        self.starts = np.searchsorted(cell[order], np.arange(len(books[0]) * len(books[1]) + 1)).tolist()
 
     def search(self, query: np.ndarray, own_id: int, label: int, same_label: bool,
                windows: list[tuple[int, int]], take: int) -> list[list[tuple[int, int]]]:
@@ -82,12 +82,13 @@ class MultiIndex:
             half = half.astype(float)
             reach = np.where(np.isfinite(radius), radius, 0) * np.linalg.norm(half)
             bounds.append(np.where(np.isfinite(radius), book @ half + reach, -np.inf))
-        ranked = [np.argsort(-b, kind="stable")[: np.isfinite(b).sum()] for b in bounds]
         slack = 1 + 1e-9 * sum(np.abs(b[np.isfinite(b)]).max() for b in bounds)  # scores are whole, bounds are rounded
+        codes = [np.argsort(-b, kind="stable")[: np.isfinite(b).sum()] for b in bounds]
+        (first, first_codes), (second, second_codes) = [(b[c].tolist(), c.tolist()) for b, c in zip(bounds, codes)]
         best: list[list[tuple[int, int]]] = [[] for _ in windows]
 
         def bound(a, b):
-            return bounds[0][ranked[0][a]] + bounds[1][ranked[1][b]] + slack
+            return first[a] + second[b] + slack
 
         heap = [(-bound(0, 0), 0, 0)]
         while heap:
@@ -95,18 +96,19 @@ class MultiIndex:
             lump, size = [], 0
             while heap and size < LUMP and -heap[0][0] >= wanted:
                 _, a, b = heapq.heappop(heap)
-                if b + 1 < len(ranked[1]):
+                if b + 1 < len(second):
                     heapq.heappush(heap, (-bound(a, b + 1), a, b + 1))
-                if b == 0 and a + 1 < len(ranked[0]):
+                if b == 0 and a + 1 < len(first):
                     heapq.heappush(heap, (-bound(a + 1, 0), a + 1, 0))
-                cell = ranked[0][a] * len(self.books[1]) + ranked[1][b]
-                if self.starts[cell] < self.starts[cell + 1]:
-                    lump.append(slice(self.starts[cell], self.starts[cell + 1]))
-                    size += lump[-1].stop - lump[-1].start
+                cell = first_codes[a] * len(self.books[1]) + second_codes[b]
+                start, end = self.starts[cell], self.starts[cell + 1]
+                if start < end:
+                    lump.append(slice(start, end))
+                    size += end - start
             if not lump:
                 break
-            ids, labels = (np.concatenate([column[s] for s in lump]) for column in (self.ids, self.labels))
-            scores = np.concatenate([self.vectors[s] @ query for s in lump]).astype(np.int64)
+            vectors, ids, labels = (np.concatenate([column[s] for s in lump]) for column in (self.vectors, self.ids, self.labels))
+            scores = (vectors @ query).astype(np.int64)
             fit = ((labels == label) == same_label) & (ids != own_id)
             ids, scores = ids[fit], scores[fit]
             for n, (low, high) in enumerate(windows):

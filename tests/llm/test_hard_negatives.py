@@ -44,9 +44,10 @@ def test_a_search_stops_before_it_has_seen_all():
     class Counted(np.ndarray):
         seen = 0
 
-        def __matmul__(self, other):
-            Counted.seen += len(self)
-            return np.asarray(self) @ other
+        def __getitem__(self, rows):
+            found = np.asarray(self)[rows]
+            Counted.seen += len(found)
+            return found
 
     books = [hard_negatives.codebook(x[:, :3]), hard_negatives.codebook(x[:, 3:])]
     index = hard_negatives.MultiIndex(x, np.arange(4000), np.zeros(4000, int), books)
