@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolake.llm import (
-    bpe, chat, hard_negatives, html_text, licenses, packing, quality, simhash, spotsigs, toxicity, url_filter, whitening,
+    bpe, chat, hard_negatives, html_text, licenses, packing, quality, repeats, simhash, spotsigs, toxicity, url_filter, whitening,
 )
 from immolake.session import read_table
 
@@ -146,3 +146,9 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return white.select("vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error",
                         F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c")).select(
         "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 13 words or more that an earlier document holds."""
+    cut = repeats.without_repeats(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
