@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolake.llm import bpe, packing, quality, simhash, toxicity
-from immolake.session import fresh_path, read_table
+from immolake.session import fresh_path, read_table, scratch_tables, stored
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,10 +48,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each stage's result is written and read again."""
+    """Apply all stages to the documents; each stage's result is written and read again.
+
+    Only the last result stays: a stage's input and its intermediate tables go once it is written.
+    """
     docs = read_table(spark, tables_dir, "documents")
-    for _, stage in STAGES:
-        path = fresh_path(spark, "corpus")
-        stage(spark, docs, tables_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
-    return docs
+    path = fresh_path(spark, "corpus")
+    with scratch_tables(spark):
+        for _, stage in STAGES[:-1]:
+            docs = stored(stage(spark, docs, tables_dir))
+        STAGES[-1][1](spark, docs, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)

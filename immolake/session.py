@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,8 +63,8 @@ _SCRATCH: list[str] = []
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet below the shared folder and return the table read back.
 
-    A lost executor then costs a reread, not a recomputation. ``remove_stored`` deletes
-    these tables once the results built on them have been written.
+    A lost executor then costs a reread, not a recomputation. Within ``scratch_tables`` the
+    table is deleted at the end.
     """
     spark = df.sparkSession
     path = fresh_path(spark, "stored")
@@ -71,12 +73,17 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def remove_stored(spark: SparkSession) -> None:
-    """Delete the tables that ``stored`` wrote in this process."""
-    jvm = spark.sparkContext._jvm
-    while _SCRATCH:
-        path = jvm.org.apache.hadoop.fs.Path(_SCRATCH.pop())
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``stored`` writes inside; write the results built on them before leaving."""
+    before = len(_SCRATCH)
+    try:
+        yield
+    finally:
+        jvm = spark.sparkContext._jvm
+        while len(_SCRATCH) > before:
+            path = jvm.org.apache.hadoop.fs.Path(_SCRATCH.pop())
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
