@@ -104,7 +104,7 @@ def _deal_segments(groups: int, crowded: np.ndarray, window: int):
     """Task: pack the segments of some texts into one compressed piece for each group."""
 
     def run(batches):
-        packer = pa.Codec("zstd", 1)
+        packer = pa.Codec("zstd", 3)
         for table in _collected(batches, DEALT_BYTES):
             windows = Windows(table["text"].to_pylist(), window)
             prefix, first, past = windows.segments(PREFIX)
@@ -113,13 +113,15 @@ def _deal_segments(groups: int, crowded: np.ndarray, window: int):
             group = ((prefix * _ODD >> np.uint64(32)) % np.uint64(groups)).astype(np.int32)
             order = np.argsort(group, kind="stable")
             ids, digests = (table[c].to_numpy()[windows.text[first]] for c in ("id", "digest"))
-            heads = np.stack([ids, digests, windows.own_start[first]])
+            starts = windows.own_start[first]
             begins, ends = windows.begins[windows.start[first]], windows.begins[windows.start[past - 1] + window] - 1
             rows = []
             for own in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
                 if len(own):
                     line, texts = windows.line, [slice(*cut) for cut in zip(begins[own].tolist(), ends[own].tolist())]
-                    body = heads[:, own].tobytes() + b"\n".join([line[cut] for cut in texts])
+                    # Differences of rising ids pack better than the ids.
+                    head = np.stack([np.diff(ids[own], prepend=0), digests[own], starts[own]])
+                    body = head.tobytes() + b"\n".join([line[cut] for cut in texts])
                     rows.append((int(group[own[0]]), len(own), len(body), packer.compress(body, asbytes=True)))
             if rows:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), ["group", "segments", "size", "packed"])
@@ -135,7 +137,8 @@ def _repeats_in_groups(window: int):
         for batch in batches:
             for n, size, packed in zip(*(batch.column(c).to_pylist() for c in ("segments", "size", "packed"))):
                 body = packer.decompress(packed, size, asbytes=True)
-                heads.append(np.frombuffer(body, np.int64, 3 * n).reshape(3, n))
+                steps, digests, starts = np.frombuffer(body, np.int64, 3 * n).reshape(3, n)
+                heads.append(np.stack([np.cumsum(steps), digests, starts]))
                 texts += body[24 * n:].split(b"\n")
         if texts:
             ids, digests, starts = np.concatenate(heads, axis=1)
@@ -205,8 +208,12 @@ def _crowded_windows(crowded: np.ndarray, window: int):
 
 
 def _with_digest(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Rows (id, digest, text); the digest tells rows with the same id apart, and is 0 if there are none."""
+    ids = docs.select(F.col(id_col).cast("long").alias("id"))
+    unique = ids.groupBy("id").count().where("id is not null and count > 1").isEmpty()
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("digest"), text.cast("binary").alias("text"))
+    digest = F.lit(0).cast("long") if unique else F.xxhash64(text)
+    return docs.select(F.col(id_col).cast("long").alias("id"), digest.alias("digest"), text.cast("binary").alias("text"))
 
 
 def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -220,7 +227,7 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     kind = "id long, digest long, start long, end long"
     spans = dealt.repartitionById(groups, F.col("group").cast("int")).mapInArrow(_repeats_in_groups(window), kind)
     if len(crowded):
-        windows = texts.mapInArrow(_crowded_windows(crowded, window), "id long, digest long, start long, words binary")
+        windows = stored(texts.mapInArrow(_crowded_windows(crowded, window), "id long, digest long, start long, words binary"))
         first = windows.groupBy("words").agg(F.min("id").alias("first"))
         again = windows.join(first, "words").where("id > first")
         spans = spans.union(again.select("id", "digest", "start", F.col("start") + window))
