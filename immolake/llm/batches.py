@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 
@@ -21,3 +23,11 @@ def small_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(name, before)
+
+
+def release_memory() -> None:
+    """In a task: give the system back what earlier tasks of the same worker process have freed."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from immolake.llm.batches import small_batches
+from immolake.llm.batches import release_memory, small_batches
 from immolake.llm.bpe import WordIds
 from immolake.session import stored
 
@@ -39,6 +39,7 @@ def token_pieces(docs: DataFrame, tokenizer, capacity: int = CAPACITY, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
+        release_memory()
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
