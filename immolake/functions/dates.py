@@ -34,3 +34,8 @@ def date_parts(ts: Column) -> list[Column]:
         F.month(d).cast("int").alias("month"),
         F.dayofmonth(d).cast("int").alias("day"),
     ]
+
+
+def estimated_age(construction_year: Column, ts: Column) -> Column:
+    """Years from construction to the year of ``ts``; null without a year, negative for a later one."""
+    return (F.year(ts) - construction_year).cast("int")

@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from immolake.functions import dates as D
 from immolake.functions import text as T
 from immolake.operators import analytics as A
 from immolake.operators import clean as C
 from immolake.operators import extract as X
-from immolake.operators import star, validate
+from immolake.operators import history, outliers, price_model, same_listings, star, validate
 from immolake.operators.dedup import first_per_key, latest_per_key
 from immolake.plans import runs as R
 from immolake.plans import warehouse as W
@@ -312,15 +314,57 @@ def characteristics_with_years(spark: SparkSession, tables_dir: str) -> DataFram
     r = F.col("row_id")
     year = F.when(r % 4 != 0, (F.lit(1960) + r % 60).cast("int"))
     floor = F.when(r % 4 != 0, (r % 8).cast("int"))
-    run_year = F.year(F.col("extracted_at"))
     with_years = clean.withColumns({
         "construction_year": year,
         "floor_no": floor,
-        "estimated_age": (run_year - year).cast("int"),
+        "estimated_age": D.estimated_age(year, F.col("extracted_at")),
     })
     return star.dim_characteristics(with_years)
 
 
+def estimated_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age of each clean listing's building. The tables hold no construction years, so row ids stand in for them."""
+    clean = C.clean_listings(_raw(spark, tables_dir), carry=("row_id",))
+    year = F.when(F.col("row_id") % 4 != 0, (1950 + F.col("row_id") % 90).cast("int"))
+    return clean.select("source_url", year.alias("construction_year"), D.estimated_age(year, F.col("extracted_at")).alias("estimated_age"))
+
+
+def duplicate_listing_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean listings grouped by the apartment they advertise."""
+    return same_listings.duplicate_groups(C.clean_listings(_raw(spark, tables_dir)))
+
+
+def listing_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each listing's price and size, with the time it held."""
+    return history.version_history(_raw_scan(spark, tables_dir))
+
+
+def price_outliers_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings whose price per square metre lies far outside the quartiles of their city."""
+    return outliers.price_outliers(cleaned_listings_table(spark, tables_dir))
+
+
+def listing_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train a price model on four fifths of the ML table, store it, and estimate the other fifth from the stored model."""
+    listings = ml_feature_table(spark, tables_dir)
+    held_out = F.col("listing_sk") % 5 == 0
+    path = _out(spark, tables_dir, "price_model")
+    price_model.train(listings.where(~held_out)).write().save(path)
+    estimated = price_model.estimate(PipelineModel.load(path), listings.where(held_out))
+    return estimated.select("listing_sk", "price_mad", "estimated_price")
+
+
+def validate_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How completely each column of the BI and ML tables is filled."""
+    tables = _warehouse_tables(spark, tables_dir)
+    return validate.validate_completeness({name: df for name, df in tables.items() if name != "cleaned_listings"})
+
+
+def card_field_gaps_by_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl: listing cards that lack each scraped field."""
+    return X.card_field_gaps(_pages(spark, tables_dir))
+
+
 def dim_time_by_seen_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time dimension from each kept row's scrape time."""
     clean = C.clean_listings(_raw(spark, tables_dir), run_ts=F.col("seen_at"))

@@ -52,6 +52,17 @@ def validate_quality(clean: DataFrame,
     )
 
 
+def validate_completeness(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, rows with a value, and whether these agree. One pass over each table."""
+    parts = []
+    for name, df in tables.items():
+        counts = df.agg(F.count(F.lit(1)).alias("_total"), *[F.count(c).alias(c) for c in df.columns])
+        columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("filled")) for c in df.columns])
+        parts.append(counts.select(F.lit(name).alias("table_name"), F.col("_total").alias("total"), F.inline(columns)))
+    rows = reduce(DataFrame.unionByName, parts)
+    return rows.select("table_name", "column_name", "total", "filled", (F.col("total") == F.col("filled")).alias("complete"))
+
+
 def _with_dimension_flags(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     out = fact
     for name, key in DIMENSION_KEYS:
