@@ -22,10 +22,13 @@ from immolake.operators import extract as X
 from immolake.operators import history, outliers, price_model, same_listings, star, validate
 from immolake.operators.dedup import first_per_key, latest_per_key
 from immolake.plans import runs as R
+from immolake.plans import star_updates
 from immolake.plans import warehouse as W
+from immolake.sources import csv_exports as E
 from immolake.sources import sinks as S
+from immolake.sources.stored_files import write_files
 from immolake.streaming import jobs as SJ
-from immolake.session import cut_lineage, dataset_tag, fresh_path, read_table, spread, work_path
+from immolake.session import dataset_tag, fresh_path, read_table, spread, stored, work_path
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,11 +127,24 @@ def rejected_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- warehouse tables
 
-def cleaned_listings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The keyed clean table: listing_sk 1..N in raw file order, fixed-point money."""
+def _keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.cleaned_listings_table(_clean_with_row_id(spark, tables_dir))
 
 
+def _layout(spark: SparkSession, tables_dir: str, **namespaces: str) -> W.WarehouseLayout:
+    return W.WarehouseLayout(root=work_path(spark, "warehouse", dataset_tag(tables_dir)), **namespaces)
+
+
+def _published(spark: SparkSession, tables_dir: str, name: str, table: DataFrame) -> DataFrame:
+    """Replace one warehouse table and return it read back."""
+    return W.publish({name: table}, _layout(spark, tables_dir), name)
+
+
+def cleaned_listings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the keyed clean table: listing_sk 1..N in raw file order, fixed-point money."""
+    return _published(spark, tables_dir, "cleaned_listings", _keyed(spark, tables_dir))
+
+
 def conform_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean money and area values as decimal(14,2) / decimal(10,2)."""
     clean = C.clean_listings(_raw(spark, tables_dir))
@@ -140,28 +156,28 @@ def _warehouse_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFra
 
 
 def dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct observed dates of the clean table with their parts."""
-    return star.dim_time(cleaned_listings_table(spark, tables_dir))
+    """Replace the time dimension: distinct observed dates of the clean table with their parts."""
+    return _published(spark, tables_dir, "dim_time", star.dim_time(_keyed(spark, tables_dir)))
 
 
 def dim_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyed distinct (city, district) pairs."""
-    return star.dim_location(cleaned_listings_table(spark, tables_dir))
+    """Replace the location dimension: keyed distinct (city, district) pairs."""
+    return _published(spark, tables_dir, "dim_location", star.dim_location(_keyed(spark, tables_dir)))
 
 
 def dim_characteristics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyed distinct characteristics tuples."""
-    return star.dim_characteristics(cleaned_listings_table(spark, tables_dir))
+    """Replace the characteristics dimension: keyed distinct tuples."""
+    return _published(spark, tables_dir, "dim_characteristics", star.dim_characteristics(_keyed(spark, tables_dir)))
 
 
 def fact_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The listing fact with its dimension keys and measures."""
-    return _warehouse_tables(spark, tables_dir)["fact_listing"]
+    """Replace the listing fact with its dimension keys and measures."""
+    return _published(spark, tables_dir, "fact_listing", _warehouse_tables(spark, tables_dir)["fact_listing"])
 
 
 def ml_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flat ML table, one row per keyed listing."""
-    return star.ml_feature_table(cleaned_listings_table(spark, tables_dir))
+    """Replace the flat ML table, one row per keyed listing."""
+    return _published(spark, tables_dir, "listings_features", star.ml_feature_table(_keyed(spark, tables_dir)))
 
 
 def validate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,7 +188,7 @@ def validate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows missing a URL, a price or a city."""
-    return validate.validate_quality(cleaned_listings_table(spark, tables_dir))
+    return validate.validate_quality(_keyed(spark, tables_dir))
 
 
 def _dims_after_planted_loss(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -200,8 +216,8 @@ def foreign_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Violation counts per declared rule of the six warehouse tables."""
-    return validate.constraint_violations(_warehouse_tables(spark, tables_dir))
+    """Violation counts per declared rule of the six warehouse tables; a missing city is counted, not an error."""
+    return validate.constraint_violations(W.build_tables(_clean_with_row_id(spark, tables_dir), strict=False))
 
 
 def star_rejoin_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,8 +228,7 @@ def star_rejoin_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean, load the six warehouse tables once, and return the validation row."""
-    layout = W.WarehouseLayout(root=work_path(spark, "warehouse", dataset_tag(tables_dir)))
-    return W.build_warehouse(_raw(spark, tables_dir), layout)
+    return W.build_warehouse(_raw(spark, tables_dir), _layout(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- analytics
@@ -341,12 +356,12 @@ def listing_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_outliers_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings whose price per square metre lies far outside the quartiles of their city."""
-    return outliers.price_outliers(cleaned_listings_table(spark, tables_dir))
+    return outliers.price_outliers(_keyed(spark, tables_dir))
 
 
 def listing_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a price model on four fifths of the ML table, store it, and estimate the other fifth from the stored model."""
-    listings = ml_feature_table(spark, tables_dir)
+    listings = stored(star.ml_feature_table(_keyed(spark, tables_dir)))
     held_out = F.col("listing_sk") % 5 == 0
     path = _out(spark, tables_dir, "price_model")
     price_model.train(listings.where(~held_out)).write().save(path)
@@ -447,36 +462,41 @@ def _out(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 def extract_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw listing rows extracted from stored pages, written as a table and read back."""
-    return R.write_extracted_listings(_pages(spark, tables_dir), _out(spark, tables_dir, "raw_listings"))
+    """Raw listing rows extracted from stored pages; a rerun replaces the table."""
+    return R.write_extracted_listings(_pages(spark, tables_dir), work_path(spark, "extracted", dataset_tag(tables_dir)))
 
 
 def pages_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored pages to a validated warehouse; returns the validation row."""
-    root = _out(spark, tables_dir, "pages_warehouse")
-    layout = W.WarehouseLayout(root=os.path.join(root, "warehouse"))
-    return R.pages_to_warehouse(_pages(spark, tables_dir), layout, os.path.join(root, "raw_listings"))
+    """Stored pages to a validated warehouse in namespaces of its own; returns the validation row."""
+    layout = _layout(spark, tables_dir, clean_db="clean_pages", bi_db="bi_pages", ml_db="ml_pages")
+    return R.pages_to_warehouse(_pages(spark, tables_dir), layout, work_path(spark, "page_listings", dataset_tag(tables_dir)))
 
 
 def rejected_listings_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined raw rows with their reason, written beside the clean table."""
-    return R.write_rejected(_raw(spark, tables_dir), _out(spark, tables_dir, "rejected_listings"))
+    return R.write_rejected(_raw(spark, tables_dir), os.path.join(_layout(spark, tables_dir).root, "clean", "rejected_listings"))
+
+
+def _state(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The folder where a job keeps its progress between calls, one for each tables folder."""
+    return work_path(spark, "state", dataset_tag(tables_dir), name)
 
 
 def incremental_crawl_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Crawls loaded one at a time into the clean table, resumable after a stop."""
-    return R.incremental_crawl_load(spark, _raw(spark, tables_dir), _crawls(spark, tables_dir),
-                                    _out(spark, tables_dir, "incremental"))
+    """The clean table with all crawls; a later call loads only crawls that are new."""
+    return R.incremental_crawl_load(_raw_scan(spark, tables_dir), _crawls(spark, tables_dir), _state(spark, tables_dir, "crawl_load"))
+
+
+def incremental_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The star schema with all crawls, each key given once; a later call loads only crawls that are new."""
+    return star_updates.load_new_crawls(_raw_scan(spark, tables_dir), _crawls(spark, tables_dir), _layout(spark, tables_dir))
 
 
 def table_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ML table refreshed twice from the keyed clean rows; it holds each row once."""
-    layout = W.WarehouseLayout(root=_out(spark, tables_dir, "refresh"), ml_db="ml_refresh")
-    W.ensure_tables(spark, layout)
-    ml = cut_lineage(ml_feature_table(spark, tables_dir))
-    W.replace_table(ml, layout.table("listings_features"))
-    W.replace_table(ml, layout.table("listings_features"))
-    return spark.table(layout.table("listings_features"))
+    ml = stored(star.ml_feature_table(_keyed(spark, tables_dir)))
+    _published(spark, tables_dir, "listings_features", ml)
+    return _published(spark, tables_dir, "listings_features", ml)
 
 
 def clustered_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -502,12 +522,57 @@ def clean_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean hand-off CSV (BOM, fourteen columns) written and read back typed."""
     folder = _out(spark, tables_dir, "clean_csv")
     S.write_clean_csv(C.clean_listings(_raw(spark, tables_dir)), folder)
-    return S.read_clean_csv(spark, folder)
+    return S.read_clean_csv(spark, folder, missing=("",))
 
 
 def clean_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean hand-off CSV read back with NA tokens as nulls."""
-    return clean_csv_sink(spark, tables_dir)
+    folder = _out(spark, tables_dir, "clean_csv")
+    S.write_clean_csv(C.clean_listings(_raw(spark, tables_dir)), folder)
+    return S.read_clean_csv(spark, folder)
+
+
+# ---------------------------------------------------------------- CSV exports
+
+def _export_files(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+    """The stored exports written out as files: their folder, and each file's id by path."""
+    return write_files(read_table(spark, tables_dir, "listing_csv_files"), "exports")
+
+
+def read_listing_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every export record as seven raw text fields, keyed by (file_id, record_no)."""
+    folder, ids = _export_files(spark, tables_dir)
+    return E.read_csv_exports(spark, folder).join(ids, "path").select("file_id", "record_no", *E.EXPORT_FIELDS)
+
+
+def csv_scan_encoding_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file: the encoding that reads it, whether it has a byte-order mark, its record count."""
+    folder, ids = _export_files(spark, tables_dir)
+    counts = E.read_csv_exports(spark, folder).groupBy("path").agg(F.count("*").alias("records"))
+    return E.scan_file_encodings(spark, folder).join(ids, "path").join(counts, "path", "left").select(
+        "file_id", "encoding", "has_bom", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"))
+
+
+def raw_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports, cleaned and handed off as CSV, to a validated warehouse in namespaces of its own; returns the validation row."""
+    folder, ids = _export_files(spark, tables_dir)
+    layout = _layout(spark, tables_dir, clean_db="clean_exports", bi_db="bi_exports", ml_db="ml_exports")
+    handoff = work_path(spark, "exports_handoff", dataset_tag(tables_dir))
+    return R.load_from_raw(E.read_csv_exports(spark, folder).join(ids, "path"), layout, ("file_id", "record_no"), handoff)
+
+
+def stream_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports taken in as a stream of files (two per batch), each once."""
+    folder, ids = _export_files(spark, tables_dir)
+    root = _out(spark, tables_dir, "stream_csv")
+    rows = SJ.stream_csv_exports(spark, folder, os.path.join(root, "raw"), os.path.join(root, "checkpoint"), files_per_batch=2)
+    return rows.join(ids, "path").select("file_id", "record_no", *E.EXPORT_FIELDS)
+
+
+def merge_listing_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest observation of each listing over scraped rows, stored pages and CSV exports."""
+    files = read_table(spark, tables_dir, "listing_csv_files").select("file_id", "exported_at")
+    return R.merge_sources(_raw_scan(spark, tables_dir), _pages(spark, tables_dir), read_listing_csv_exports(spark, tables_dir).join(files, "file_id"))
 
 
 # ---------------------------------------------------------------- streams
@@ -519,14 +584,14 @@ def _stream_of(spark: SparkSession, tables_dir: str, name: str, schema: str) ->
 
 def stream_listing_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest version per link maintained by upserting streamed raw rows."""
-    root = _out(spark, tables_dir, "stream_upsert")
+    root = _state(spark, tables_dir, "stream_upsert")
     src = _stream_of(spark, tables_dir, "raw_listings", SJ.RAW_SCHEMA)
     return SJ.stream_listing_upsert(src, os.path.join(root, "table"), os.path.join(root, "checkpoint"))
 
 
 def stream_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean table kept current from streamed raw rows, first copy by row_id winning."""
-    root = _out(spark, tables_dir, "stream_clean")
+    root = _state(spark, tables_dir, "stream_clean")
     src = _stream_of(spark, tables_dir, "raw_listings", SJ.RAW_SCHEMA)
     return SJ.stream_clean_listings(src, os.path.join(root, "firsts"), os.path.join(root, "clean"),
                                     os.path.join(root, "checkpoint"))
@@ -534,7 +599,7 @@ def stream_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_hourly_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards and distinct links per hour of scrape time from streamed raw rows."""
-    root = _out(spark, tables_dir, "stream_hourly")
+    root = _state(spark, tables_dir, "stream_hourly")
     src = _stream_of(spark, tables_dir, "raw_listings", SJ.RAW_SCHEMA)
     return SJ.stream_hourly_sightings(src, os.path.join(root, "pairs"), os.path.join(root, "checkpoint"))
 
@@ -544,6 +609,6 @@ PAGES_SCHEMA = "page_id bigint, crawl_id bigint, page_no int, url string, fetche
 
 def stream_pages_to_raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw listing rows appended from streamed pages, exactly once per page."""
-    root = _out(spark, tables_dir, "stream_pages")
+    root = _state(spark, tables_dir, "stream_pages")
     src = _stream_of(spark, tables_dir, "listing_pages", PAGES_SCHEMA)
     return SJ.stream_pages_to_raw_listings(src, os.path.join(root, "raw"), os.path.join(root, "checkpoint"))

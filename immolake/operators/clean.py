@@ -110,15 +110,17 @@ def prepare(raw: DataFrame) -> DataFrame:
 
 def clean_listings(raw: DataFrame, run_ts: dt.datetime | Column | None = None,
                    carry: tuple[str, ...] = (), min_area: float = MIN_AREA,
-                   max_area: float = MAX_AREA) -> DataFrame:
+                   max_area: float = MAX_AREA, within: tuple[str, ...] = ()) -> DataFrame:
     """Clean raw listing rows (``row_id`` plus the seven raw fields).
 
+    With ``within`` the rows of each value of these columns (a crawl, say) are cleaned on their own.
+
     ``run_ts`` stamps extracted_at: a datetime, a Column (e.g. ``F.col('seen_at')``)
     or None for the default batch time. ``carry`` names raw columns (e.g. row_id,
     seen_at) to keep beside the fourteen clean columns.
     """
     ts = run_ts if isinstance(run_ts, Column) else run_ts_literal(run_ts)
-    firsts = first_per_key(raw.where(F.col("link").isNotNull()))
+    firsts = first_per_key(raw.where(F.col("link").isNotNull()), *within, "link")
     # The partition id column is a plan barrier: the keep filter cannot be pushed below
     # it, so the parsed values are computed once and filtered, not parsed twice.
     parsed = prepare(firsts).withColumn("_part", F.spark_partition_id())

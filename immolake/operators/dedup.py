@@ -12,20 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_per_key(df: DataFrame, key: str = "link", order: str = "row_id") -> DataFrame:
-    """Keep, for each exact ``key`` value, one row with the lowest ``order``.
+def first_per_key(df: DataFrame, *keys: str, order: str = "row_id") -> DataFrame:
+    """Keep, for each exact value of ``keys`` (the link by default), one row with the lowest ``order``.
 
-    Null keys form one group. The kept rows are returned whole and unchanged.
+    Nulls are equal. The kept rows are returned whole and unchanged.
     """
-    return _chosen(df, key, F.min_by(F.struct(*df.columns), order))
+    return _chosen(df, keys or ("link",), F.min_by(F.struct(*df.columns), order))
 
 
 def latest_per_key(df: DataFrame, key: str = "link", time_col: str = "seen_at",
                    tiebreak: str = "row_id") -> DataFrame:
     """Keep, for each non-null ``key``, one row latest by ``(time_col, tiebreak)``."""
     latest = F.max_by(F.struct(*df.columns), F.struct(time_col, tiebreak))
-    return _chosen(df.where(F.col(key).isNotNull()), key, latest)
+    return _chosen(df.where(F.col(key).isNotNull()), (key,), latest)
 
 
-def _chosen(df: DataFrame, key: str, row) -> DataFrame:
-    return df.groupBy(F.col(key).alias("_key")).agg(row.alias("_row")).select("_row.*")
+def _chosen(df: DataFrame, keys: tuple[str, ...], row) -> DataFrame:
+    return df.groupBy(*[F.col(key).alias(f"_key{n}") for n, key in enumerate(keys)]).agg(row.alias("_row")).select("_row.*")

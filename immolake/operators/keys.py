@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
 
 from immolake.session import cut_lineage
 
@@ -26,28 +25,6 @@ def _running_offsets(counts: DataFrame, part: str) -> DataFrame:
     return counts.select(part, F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset"))
 
 
-def _numeric_keys(base: DataFrame, col: str, key_col: str, parts: int) -> DataFrame:
-    """Keys for one numeric order column: fixed-width value buckets, counted and offset.
-
-    Buckets come from the column's min and max, so the assignment is a pure function
-    of each row (safe to recompute after a lost executor); each bucket is ordered by
-    a window partitioned by bucket, never by one global window.
-    """
-    lo, hi = base.agg(F.min(col), F.max(col)).first()
-    if lo is None:
-        return base.withColumn(key_col, F.lit(None).cast("bigint")).where(F.lit(False))
-    width = (int(hi) - int(lo)) // parts + 1
-    bucket = F.floor((F.col(col) - F.lit(int(lo))) / F.lit(width)).cast("int")
-    with_bucket = base.withColumn("_part", bucket)
-    counts = with_bucket.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    in_bucket = Window.partitionBy("_part").orderBy(F.col(col).asc_nulls_first())
-    return (
-        with_bucket.join(F.broadcast(_running_offsets(counts, "_part")), on="_part", how="inner")
-        .withColumn(key_col, (F.row_number().over(in_bucket) + F.col("_offset")).cast("bigint"))
-        .drop("_part", "_offset")
-    )
-
-
 def dense_keys(df: DataFrame, order_cols: Sequence[str], key_col: str,
                partitions: int | None = None) -> DataFrame:
     """Add ``key_col`` numbering the rows 1..N ascending by ``order_cols`` (nulls first).
@@ -59,10 +36,6 @@ def dense_keys(df: DataFrame, order_cols: Sequence[str], key_col: str,
     spark = df.sparkSession
     n = max(1, partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
     base = cut_lineage(df)
-    numeric = len(order_cols) == 1 and isinstance(
-        base.schema[order_cols[0]].dataType, (IntegerType, LongType, ShortType, ByteType))
-    if numeric and base.where(F.col(order_cols[0]).isNull()).isEmpty():
-        return _numeric_keys(base, order_cols[0], key_col, n)
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     ordered = cut_lineage(base.repartitionByRange(n, *order).sortWithinPartitions(*order))
     pos = ordered.withColumns({

@@ -51,14 +51,15 @@ def conform_types(df: DataFrame) -> DataFrame:
     """Money and area as fixed two-decimal types; a value that does not fit fails the job.
 
     A double becomes a decimal through its shortest decimal text, rounded half away
-    from zero (512.045 -> 512.05). With ANSI mode on, overflow raises instead of
-    returning null.
+    from zero (512.045 -> 512.05).
     """
-    return df.withColumns({
-        "price_mad": F.col("price_mad").cast(MONEY),
-        "area_m2": F.col("area_m2").cast(AREA),
-        "price_per_m2": F.col("price_per_m2").cast(MONEY),
-    })
+    def fixed(name: str, kind: str) -> Column:
+        value = F.col(name).try_cast(kind)
+        too_large = F.raise_error(F.concat(F.lit(f"{name} does not fit {kind}: "), F.col(name).cast("string")))
+        return F.when(F.col(name).isNotNull() & value.isNull(), too_large).otherwise(value).cast(kind)
+
+    return df.withColumns({name: fixed(name, kind) for name, kind in
+                           (("price_mad", MONEY), ("area_m2", AREA), ("price_per_m2", MONEY))})
 
 
 def hand_off(clean: DataFrame) -> DataFrame:
@@ -69,13 +70,13 @@ def hand_off(clean: DataFrame) -> DataFrame:
     return conform_types(df)
 
 
-def cleaned_listings_table(clean: DataFrame, order_col: str = "row_id") -> DataFrame:
-    """Key cleaned rows 1..N in ``order_col`` order (the raw file order) and fix types.
+def cleaned_listings_table(clean: DataFrame, order: tuple[str, ...] = ("row_id",)) -> DataFrame:
+    """Key cleaned rows 1..N in ``order`` (the raw file order) and fix types.
 
-    ``clean`` is the output of ``clean_listings`` carrying ``order_col``. Text passes
+    ``clean`` is the output of ``clean_listings`` carrying the columns of ``order``. Text passes
     through the hand-off null rule and a null district becomes the unknown label.
     """
-    keyed = dense_keys(hand_off(clean), [order_col], "listing_sk")
+    keyed = dense_keys(hand_off(clean), list(order), "listing_sk")
     return keyed.select(*KEYED_COLUMNS)
 
 
@@ -84,11 +85,13 @@ def dim_time(keyed: DataFrame, ts_col: str = "extracted_at") -> DataFrame:
     return keyed.select(*date_parts(F.col(ts_col))).distinct()
 
 
-def dim_location(keyed: DataFrame) -> DataFrame:
-    """Distinct (city, district) pairs keyed 1..N in code-point order; a null city fails."""
+def dim_location(keyed: DataFrame, strict: bool = True) -> DataFrame:
+    """Distinct (city, district) pairs keyed 1..N in code-point order; a null city fails if ``strict``."""
+    city = F.col("city")
+    if strict:
+        city = F.when(city.isNull(), F.raise_error(F.lit("dim_location: city is null"))).otherwise(city).cast("string")
     pairs = keyed.select(
-        F.when(F.col("city").isNull(), F.raise_error(F.lit("dim_location: city is null")))
-        .otherwise(F.col("city")).cast("string").alias("city"),
+        city.alias("city"),
         F.coalesce(F.col("district"), F.lit(UNKNOWN_DISTRICT)).alias("district"),
     ).distinct()
     return dense_keys(pairs, ["city", "district"], "location_key").select(

@@ -10,60 +10,63 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from immolake.operators import extract as X
 from immolake.operators.clean import RAW_FIELDS, clean_listings, rejected_listings
 from immolake.operators.dedup import first_per_key
 from immolake.plans.warehouse import WarehouseLayout, build_tables, load_warehouse, warehouse_report
-from immolake.session import cut_lineage
+from immolake.session import read_or_empty, scratch_tables, stored
 from immolake.sources import sinks
 
-PAGE_ORDER_BITS = 20  # card positions per page stay below 2^20
-
-
-def page_row_id(page_id: str = "page_id", card_pos: str = "card_pos"):
-    """A row id that sorts like (page_id, card_pos), the file order of extracted cards."""
-    return (F.shiftleft(F.col(page_id).cast("bigint"), PAGE_ORDER_BITS) + F.col(card_pos)).alias("row_id")
-
-
 def write_extracted_listings(pages: DataFrame, path: str) -> DataFrame:
     """Extract cards from pages, replace the raw listings table at ``path``, read it back."""
     X.extract_listings(pages).write.mode("overwrite").parquet(path)
     return pages.sparkSession.read.parquet(path)
 
 
-def load_from_raw(raw: DataFrame, layout: WarehouseLayout, handoff_dir: str | None = None,
+def load_from_raw(raw: DataFrame, layout: WarehouseLayout, order: tuple[str, str], handoff_dir: str | None = None,
                   run_ts: dt.datetime | None = None) -> DataFrame:
-    """Clean raw rows (``row_id`` + seven fields), write the hand-off, load once, report."""
-    clean = cut_lineage(clean_listings(raw, run_ts=run_ts, carry=("row_id",)))
-    if handoff_dir is not None:
-        sinks.write_clean_csv(clean, handoff_dir)
-    load_warehouse(build_tables(clean), layout)
-    return warehouse_report(raw.sparkSession, layout)
+    """Clean raw rows (the seven fields, in file order by the two columns ``order``), write the hand-off, load once, report."""
+    spark = raw.sparkSession
+    # The two columns together stand for the row id, so neither has to fit into a part of it.
+    rows = raw.select(F.struct(*order).alias("row_id"), *RAW_FIELDS)
+    with scratch_tables(spark):
+        clean = stored(clean_listings(rows, run_ts=run_ts, carry=("row_id",)))
+        if handoff_dir is not None:
+            sinks.write_clean_csv(clean, handoff_dir)
+        load_warehouse(build_tables(clean, strict=False), layout)
+    return warehouse_report(spark, layout)
 
 
 def pages_to_warehouse(pages: DataFrame, layout: WarehouseLayout, raw_path: str) -> DataFrame:
     """Stored pages -> raw listings table -> clean -> warehouse; returns the report row."""
     raw = write_extracted_listings(pages, raw_path)
-    rows = raw.select(
-        page_row_id(),
-        *[F.col(c).cast("string").alias(c) if c == "price" else F.col(c) for c in RAW_FIELDS],
-    )
-    return load_from_raw(rows, layout)
+    return load_from_raw(raw.withColumn("price", F.col("price").cast("string")), layout, ("page_id", "card_pos"))
 
 
-def exports_to_raw(records: DataFrame, file_order: DataFrame) -> DataFrame:
-    """Export records (path, record_no, fields) as raw rows ordered by (file order, record_no).
+def merge_sources(raw: DataFrame, pages: DataFrame, records: DataFrame) -> DataFrame:
+    """The latest observation of each link, whole, from scraped rows, page cards and export records.
 
-    ``file_order`` maps each path to an integer giving the files' order.
+    Ties go to scraped rows, then cards, then records; within a source to the last one.
+    ``records`` carries ``exported_at``. ``sources`` counts the sources that know the link.
     """
-    j = records.join(file_order, on="path", how="inner")
-    return j.select(
-        (F.shiftleft(F.col("file_order").cast("bigint"), 32) + F.col("record_no")).alias("row_id"),
-        *RAW_FIELDS,
-    )
+    cards = X.extract_listings(pages).join(pages.select("page_id", "fetched_at"), "page_id")
+
+    def observed(df: DataFrame, source: str, rank: int, time: str, first: str, second: Column) -> DataFrame:
+        return df.where("link is not null").select(
+            F.col(time).alias("observed_at"), F.lit(rank).alias("rank"), F.col(first).alias("first"), second.cast("bigint").alias("second"),
+            F.lit(source).alias("source"), *[F.col(c).cast("string").alias(c) for c in RAW_FIELDS])
+
+    rows = (observed(raw, "raw", 3, "seen_at", "row_id", F.lit(0))
+            .union(observed(cards, "page", 2, "fetched_at", "page_id", F.col("card_pos")))
+            .union(observed(records, "file", 1, "exported_at", "file_id", F.col("record_no"))))
+    fields = [c for c in RAW_FIELDS if c != "link"]
+    latest = F.max_by(F.struct("source", "observed_at", *fields), F.struct("observed_at", "rank", "first", "second"))
+    known = [F.max((F.col("rank") == rank).cast("int")) for rank in (1, 2, 3)]
+    return rows.groupBy("link").agg(latest.alias("row"), (known[0] + known[1] + known[2]).alias("sources")).select(
+        "link", "row.source", "row.observed_at", "sources", *[f"row.{c}" for c in fields])
 
 
 def write_rejected(raw: DataFrame, path: str) -> DataFrame:
@@ -72,50 +75,28 @@ def write_rejected(raw: DataFrame, path: str) -> DataFrame:
     return raw.sparkSession.read.parquet(path)
 
 
-def incremental_crawl_load(spark: SparkSession, raw: DataFrame, crawls: DataFrame, state_dir: str,
+def incremental_crawl_load(raw: DataFrame, crawls: DataFrame, state_dir: str, most: int | None = None,
                            run_ts: dt.datetime | None = None) -> DataFrame:
-    """Load crawls one at a time (by started_at, then crawl_id) into the clean table.
-
-    State in ``state_dir``:
-
-    * ``firsts/v=<n>`` - the first raw row of every link over the crawls loaded
-      so far (version n after n loads);
-    * ``loaded``      - one row per loaded crawl with its sequence number, appended
-      only after the crawl's version is completely written.
+    """Load the crawls not yet loaded, earliest first and ``most`` at a time, and return the clean table.
 
-    A crawl is loaded when it is not in ``loaded``; a restart resumes with the first
-    crawl not yet recorded. The clean table is ``clean_listings`` over the latest
-    version, which equals cleaning all loaded crawls' rows at once because only a
-    link's first row can survive deduplication.
+    Each crawl adds a partition of its own to ``state_dir``, with its first row of every link, so
+    a load costs in proportion to its rows. A crawl counts as loaded once the log says so, which
+    comes after its rows; a call that breaks off before that is made up for by the next one.
+    The clean table is then cleaned from the partitions of all loaded crawls, which equals
+    cleaning all their rows at once.
     """
-    loaded_path = os.path.join(state_dir, "loaded")
-    firsts_root = os.path.join(state_dir, "firsts")
-
-    def loaded_ids() -> list:
-        try:
-            return spark.read.parquet(loaded_path).select("crawl_id", "seq").collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-
-    done = loaded_ids()
-    done_ids = {r.crawl_id for r in done}
-    seq = max((r.seq for r in done), default=0)
-    order = crawls.select("crawl_id", "started_at").orderBy("started_at", "crawl_id")
-    pending = [r.crawl_id for r in order.collect() if r.crawl_id not in done_ids]
-    for crawl_id in pending:
-        new_rows = raw.where(F.col("crawl_id") == crawl_id)
-        if seq > 0:
-            previous = spark.read.parquet(os.path.join(firsts_root, f"v={seq}"))
-            combined = previous.unionByName(new_rows)
-        else:
-            combined = new_rows
-        seq += 1
-        first_per_key(combined).write.mode("overwrite").parquet(os.path.join(firsts_root, f"v={seq}"))
-        spark.createDataFrame([(crawl_id, seq)], "crawl_id long, seq int").write.mode("append").parquet(
-            loaded_path)
-    if seq == 0:
-        return clean_listings(raw.where(F.lit(False)), run_ts=run_ts)
-    current = spark.read.parquet(os.path.join(firsts_root, f"v={seq}"))
-    return clean_listings(current, run_ts=run_ts)
+    spark = raw.sparkSession
+    firsts, log, clean = (os.path.join(state_dir, name) for name in ("firsts", "loaded", "clean"))
+    loaded = read_or_empty(spark, log, "crawl_id bigint")
+    pending = crawls.select("started_at", "crawl_id").join(loaded, "crawl_id", "left_anti")
+    if most is not None:
+        pending = pending.orderBy("started_at", "crawl_id").limit(most)
+    with scratch_tables(spark):
+        pending = stored(pending.select("crawl_id"))
+        if not pending.isEmpty():
+            (first_per_key(raw.join(pending, "crawl_id", "left_semi"), "crawl_id", "link").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("crawl_id").parquet(firsts))
+            pending.coalesce(1).write.mode("append").parquet(log)
+    rows = read_or_empty(spark, firsts, raw.schema).join(read_or_empty(spark, log, "crawl_id bigint"), "crawl_id", "left_semi")
+    clean_listings(rows, run_ts=run_ts).write.mode("overwrite").parquet(clean)
+    return spark.read.parquet(clean)

@@ -2,7 +2,7 @@
 
 Order of work, chosen so a failed check never leaves half-replaced tables:
 
-1. build every table lazily from the cleaned rows (keys are fixed by checkpoints);
+1. build every table from the cleaned rows, which are keyed and stored once;
 2. count constraint violations on all six tables; any violation stops the load
    before a single table is replaced;
 3. create the namespaces and tables if absent, then replace (never append) the
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from immolake.operators import star, validate
 from immolake.operators.clean import clean_listings
-from immolake.session import cut_lineage, work_path
+from immolake.session import scratch_tables, stored, work_path
 
 REPORT_SCHEMA = (
     "clean_rows bigint, fact_rows bigint, ml_rows bigint, missing_important bigint, "
@@ -83,33 +84,41 @@ class ConstraintViolation(RuntimeError):
     """Raised when a built table breaks a declared key, not-null or unique rule."""
 
 
-def build_tables(clean: DataFrame) -> dict[str, DataFrame]:
-    """All six warehouse tables from cleaned rows carrying ``row_id`` (lazy, keys fixed)."""
-    keyed = star.cleaned_listings_table(clean)
-    locations = star.dim_location(keyed)
+def build_tables(clean: DataFrame, order: tuple[str, ...] = ("row_id",), strict: bool = True) -> dict[str, DataFrame]:
+    """All six warehouse tables from cleaned rows carrying the columns of ``order``.
+
+    The keyed rows and the fact are written once, and everything else is read from them. A row
+    without a city fails if ``strict``; else it stays, to be found by the constraint checks.
+    """
+    keyed = stored(star.cleaned_listings_table(clean, order))
+    locations = star.dim_location(keyed, strict)
     characteristics = star.dim_characteristics(keyed)
-    times = star.dim_time(keyed)
-    fact = cut_lineage(star.fact_listing(keyed, locations, characteristics))
     return {
         "cleaned_listings": keyed,
-        "dim_time": times,
+        "dim_time": star.dim_time(keyed),
         "dim_location": locations,
         "dim_characteristics": characteristics,
-        "fact_listing": fact,
+        "fact_listing": stored(star.fact_listing(keyed, locations, characteristics)),
         "listings_features": star.ml_feature_table(keyed),
     }
 
 
-def ensure_tables(spark: SparkSession, layout: WarehouseLayout) -> None:
-    """Create the namespaces and tables if they do not exist yet."""
+def point_table(spark: SparkSession, table: str, ddl: str, location: str) -> None:
+    """Create ``table`` at ``location``, or make an existing one read and write there."""
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet LOCATION '{location}'")
+    else:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+
+
+def ensure_tables(spark: SparkSession, layout: WarehouseLayout, names: Iterable[str] = tuple(TABLE_DDL)) -> None:
+    """Create the namespaces and tables if they do not exist yet, and make existing ones use the layout's folders."""
     for db in {layout.clean_db, layout.bi_db, layout.ml_db}:
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{os.path.join(layout.root, db + '.db')}'"
-        )
-    for name, ddl in TABLE_DDL.items():
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{os.path.join(layout.root, db + '.db')}'")
+    for name in names:
         table = layout.table(name)
-        location = os.path.join(layout.root, table.replace(".", "/"))
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet LOCATION '{location}'")
+        point_table(spark, table, TABLE_DDL[name], os.path.join(layout.root, table.replace(".", "/")))
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> None:
@@ -130,19 +139,27 @@ def clear_staging(spark: SparkSession, layout: WarehouseLayout) -> bool:
     """Empty the raw staging table if it exists; report whether it did."""
     name = f"{layout.staging_db}.raw_listings"
     if spark.catalog.tableExists(name):
-        spark.sql(f"TRUNCATE TABLE {name}")
+        # Also empties an external table, which TRUNCATE refuses.
+        spark.createDataFrame([], spark.table(name).schema).write.insertInto(name, overwrite=True)
         return True
     return False
 
 
+def publish(tables: dict[str, DataFrame], layout: WarehouseLayout, *names: str) -> DataFrame:
+    """Replace the tables ``names`` and return the first, read back."""
+    spark = tables[names[0]].sparkSession
+    ensure_tables(spark, layout, names)
+    for name in names:
+        replace_table(tables[name], layout.table(name))
+    return spark.table(layout.table(names[0]))
+
+
 def load_warehouse(tables: dict[str, DataFrame], layout: WarehouseLayout) -> None:
     """Check, then replace the six tables: clean, dimensions, fact, and the ML table last."""
     spark = tables["cleaned_listings"].sparkSession
     check_constraints(tables)
-    ensure_tables(spark, layout)
-    for name in ("cleaned_listings", "dim_time", "dim_location", "dim_characteristics",
-                 "fact_listing", "listings_features"):
-        replace_table(tables[name], layout.table(name))
+    publish(tables, layout, "cleaned_listings", "dim_time", "dim_location", "dim_characteristics",
+            "fact_listing", "listings_features")
     clear_staging(spark, layout)
 
 
@@ -165,5 +182,6 @@ def build_warehouse(raw: DataFrame, layout: WarehouseLayout | None = None,
     spark = raw.sparkSession
     layout = layout or WarehouseLayout.default(spark)
     clean = clean_listings(raw, run_ts=run_ts, carry=("row_id",))
-    load_warehouse(build_tables(clean), layout)
+    with scratch_tables(spark):
+        load_warehouse(build_tables(clean, strict=False), layout)
     return warehouse_report(spark, layout)

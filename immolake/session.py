@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 import uuid
+import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 LISTING_TABLES = ("raw_listings", "listing_pages", "listing_csv_files", "crawl_runs")
 
@@ -17,6 +20,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty frame when nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     """Hash-spread ``df`` over the cluster's cores when it arrives in fewer partitions.
 
@@ -98,6 +111,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def dataset_tag(tables_dir: str) -> str:
-    """A short folder-safe name for a tables folder, used to keep outputs apart."""
-    base = os.path.basename(os.path.normpath(tables_dir)) or "tables"
-    return "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in base)
+    """A folder-safe name for a tables folder, used to keep outputs apart: its last part and a digest of the whole path."""
+    path = tables_dir.rstrip("/")
+    base = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in path.rsplit("/", 1)[-1])
+    return f"{base}-{zlib.crc32(path.encode()):08x}"

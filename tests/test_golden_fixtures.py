@@ -171,7 +171,7 @@ def test_failed_check_keeps_old_tables(spark, golden_raw, scratch):
     bad = spark.createDataFrame(
         [(100, "Prefix only", "500000", "Appartements dans", "50 m²", None, None, "u99")],
         golden_raw.schema)
-    with pytest.raises(Exception):
+    with pytest.raises(W.ConstraintViolation):
         W.build_warehouse(golden_raw.unionByName(bad), layout)
     assert spark.table(layout.table("cleaned_listings")).count() == 8
 
@@ -231,7 +231,18 @@ def test_encodings(spark, scratch):
                    "d.csv": ("latin1", False), "e.csv": ("utf-8", False), "f.csv": ("utf-8", False)}
     rows = {os.path.basename(r.path): (r.title, r.price) for r in read_csv_exports(spark, scratch).collect()}
     assert rows == {"a.csv": ("Fès", None), "b.csv": ("Fès", None), "c.csv": ("Fès €", None),
-                    "d.csv": ("Fès\x81", None), "f.csv": ('multi\nline, "quoted"', None)}
+                    "d.csv": ("Fès\x81", None), "f.csv": ('multi\r\nline, "quoted"', None)}
+
+
+def test_columns_are_found_by_the_header(spark, scratch):
+    files = {"a.csv": b"link,title\r\nu1,t1\r\n\"u2\",\"t, 2\"\r\n", "b.csv": b"\xef\xbb\xbftitle,colour,link\nt3,red,u3\n", "c.csv": b"title\r\n", "d.csv": b""}
+    for name, data in files.items():
+        with open(os.path.join(scratch, name), "wb") as fh:
+            fh.write(data)
+    rows = read_csv_exports(spark, scratch).select("record_no", "title", "link", "price").collect()
+    assert sorted(map(tuple, rows)) == [(1, "t1", "u1", None), (1, "t3", "u3", None), (2, "t, 2", "u2", None)]
+    marks = {os.path.basename(r.path): r.has_bom for r in scan_file_encodings(spark, scratch).collect()}
+    assert marks == {"a.csv": False, "b.csv": True, "c.csv": False}
 
 
 def test_missing_export_path_fails(spark, scratch):
