@@ -33,7 +33,23 @@ BLOCK_TAGS = frozenset(
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol optgroup option p pre search section summary table tbody td "
     "tfoot th thead tr ul".split())
 #: Elements whose text is never shown as part of the page.
-HIDDEN_TAGS = frozenset("script style noscript template title textarea select button svg math iframe object audio video canvas".split())
+HIDDEN_TAGS = frozenset("script style noscript template title textarea select button svg iframe object audio video canvas".split())
+#: An end tag missing from these controls is made up for at the next start of one of these blocks.
+CONTROLS = frozenset("select button".split())
+AFTER_CONTROLS = frozenset("article aside footer form h1 h2 h3 h4 h5 h6 header main nav ol p section table ul".split())
+#: Elements that may lack an end tag: what ends them when it starts, and around which elements it doesn't.
+_CELLS, _ROWS = "td th", "tbody tfoot thead"
+ENDED_BY = {
+    "p": (BLOCK_TAGS - frozenset("body caption head html legend optgroup option tbody td tfoot th thead tr".split()), frozenset("caption td th".split())),
+    "li": (frozenset({"li"}), frozenset("menu ol ul".split())),
+    **{tag: (frozenset({"dt", "dd"}), frozenset({"dl"})) for tag in ("dt", "dd")},
+    **{tag: (frozenset({"option", "optgroup"}), frozenset()) for tag in ("option",)},
+    **{tag: (frozenset(f"{_CELLS} tr {_ROWS}".split()), frozenset({"table"})) for tag in _CELLS.split()},
+    "tr": (frozenset(f"tr {_ROWS}".split()), frozenset({"table"})),
+    **{tag: (frozenset(_ROWS.split()), frozenset({"table"})) for tag in _ROWS.split()},
+}
+#: The same by the element that starts.
+ENDS = {tag: {open_tag: around for open_tag, (by, around) in ENDED_BY.items() if tag in by} for tag in BLOCK_TAGS}
 #: Elements that never hold an article, whatever lies inside them; forms are an exception where they hold the page.
 FURNITURE_TAGS = frozenset("nav aside footer form menu dialog search".split())
 #: Words in the class or id of containers that hold page furniture.
@@ -44,11 +60,15 @@ FURNITURE_NAMES = frozenset(
 #: The same for remarks of readers; an article element inside them is one remark.
 REMARK_NAMES = frozenset("comment comments commentlist disqus discussion replies reply respond".split())
 ARTICLE_NAMES = frozenset("article entry post story".split())
+#: Names such as "with-sidebar" tell what stands beside a container, not what it is.
+BESIDE = re.compile(r"(?i)\b(?:with|without|has|no)[-_]\w+")
 
 #: Share of a page's words from which a form holds the page.
 WHOLE_PAGE = 0.9
 
 ARTICLE, OPEN, FURNITURE, CLOSED = range(4)
+#: Letters of scripts that put no spaces between words: Thai to Khmer, kana and Chinese characters. Each counts as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff]")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 FEATURES = ["place", "words", "links", "words_before", "links_before", "words_after", "links_after"]
 
@@ -62,6 +82,11 @@ class Block(NamedTuple):
     place: int
 
 
+def count_words(text: str) -> int:
+    """Words between spaces, or letters where a script has no spaces."""
+    return len(text.split()) + (0 if text.isascii() else len(UNSPACED.findall(text)))
+
+
 class _BlockReader(HTMLParser):
     def __init__(self, page_forms: frozenset[int] = frozenset()):
         """``page_forms``: numbers of the forms, in page order, that hold the page."""
@@ -70,6 +95,7 @@ class _BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         # Open elements with their place and the number of the outermost form around them.
         self.open: list[tuple[str, int, int | None]] = []
+        self.open_tags: Counter[str] = Counter()
         self.form: int | None = None
         self.forms = 0
         self.form_words: Counter[int] = Counter()
@@ -80,20 +106,26 @@ class _BlockReader(HTMLParser):
 
     def end_block(self):
         if self.parts:
-            words = "".join(self.parts).split()
-            if words:
+            text = " ".join("".join(self.parts).split())
+            if text:
+                words = count_words(text)
                 if self.form is not None:
-                    self.form_words[self.form] += len(words)
-                linked = len(" ".join(self.link_parts).split())
-                self.blocks.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), min(self.place, FURNITURE)))
+                    self.form_words[self.form] += words
+                linked = count_words(" ".join(self.link_parts))
+                self.blocks.append(Block(text, words, min(1.0, linked / words), min(self.place, FURNITURE)))
             self.parts, self.link_parts = [], []
 
     def handle_starttag(self, tag, attrs):
+        if self.hidden in CONTROLS and tag in AFTER_CONTROLS:
+            self.hidden = ""
         if self.hidden:
             return
         if tag in BLOCK_TAGS:
             self.end_block()
             self.linked = False
+            for open_tag, around in ENDS[tag].items():
+                if self.open_tags[open_tag]:
+                    self.end_element(open_tag, around)
             if tag == "form":
                 if self.form is None:
                     self.form = self.forms
@@ -104,6 +136,7 @@ class _BlockReader(HTMLParser):
                 self.place = self.place_of(tag, attrs)
             if tag != "hr":
                 self.open.append((tag, self.place, self.form))
+                self.open_tags[tag] += 1
         elif tag in HIDDEN_TAGS:
             self.hidden = tag
         elif tag == "a":
@@ -113,7 +146,7 @@ class _BlockReader(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         # A slash at the end closes no HTML element but those that are empty anyway.
-        if tag not in ("svg", "math"):
+        if tag != "svg":
             self.handle_starttag(tag, attrs)
 
     def place_of(self, tag, attrs) -> int:
@@ -121,9 +154,11 @@ class _BlockReader(HTMLParser):
             return CLOSED
         names = set()
         if attrs and tag not in ("html", "body"):
-            names = {w.lower() for k, v in attrs if v and k in ("class", "id", "role") for w in NAME_WORD.findall(v)}
+            names = {w.lower() for k, v in attrs if v and k in ("class", "id", "role") for w in NAME_WORD.findall(BESIDE.sub("", v))}
         if names & REMARK_NAMES:
             return CLOSED
+        if "content" in names and names & ARTICLE_NAMES:
+            return ARTICLE
         if names & FURNITURE_NAMES:
             return FURNITURE
         if tag in ("article", "main") or names & ARTICLE_NAMES:
@@ -138,10 +173,19 @@ class _BlockReader(HTMLParser):
             self.linked = False
         elif tag in BLOCK_TAGS:
             self.end_block()
-            at = next((n for n in range(len(self.open) - 1, -1, -1) if self.open[n][0] == tag), None)
-            if at is not None:
-                del self.open[at:]
-                self.place, self.form = self.open[-1][1:] if self.open else (OPEN, None)
+            if self.open_tags[tag]:
+                self.end_element(tag)
+
+    def end_element(self, tag, around=frozenset()):
+        """End the innermost open ``tag`` and all inside it, unless one of ``around`` stands between."""
+        at = len(self.open) - 1
+        while self.open[at][0] != tag:
+            if self.open[at][0] in around or not at:
+                return
+            at -= 1
+        self.open_tags.subtract(name for name, *_ in self.open[at:])
+        del self.open[at:]
+        self.place, self.form = self.open[-1][1:] if self.open else (OPEN, None)
 
     def handle_data(self, data):
         if not self.hidden:

@@ -3,7 +3,7 @@
 A notice compresses to almost nothing once the compressor knows its wording. Around each
 phrase that licences use, a block of text is compressed alone and again with each template
 as raw zstandard dictionary. Templates are ranked by the bytes they save, as a share of their
-own compressed size. The best are then laid over the text word by word, with the phrase in its
+own compressed size. In this order they are laid over the text word by word, with the phrase in its
 place, and the one with the fewest differences is reported if hardly any are left. A notice
 thus never hides another that stands before or after it.
 
@@ -61,6 +61,17 @@ NOTICES = [
     ("CC-BY-#", "licensed under a Creative Commons Attribution # International License"),
     ("CC-BY-SA-#", "licensed under a Creative Commons Attribution-ShareAlike # International License"),
     ("CC-BY-NC-#", "licensed under a Creative Commons Attribution-NonCommercial # International License"),
+    # Short forms.
+    ("MIT", "MIT License"),
+    ("MIT", "MIT licensed"),
+    ("MIT", "License: MIT"),
+    ("ISC", "ISC License"),
+    ("BSD-#-Clause", "BSD #-Clause License"),
+    ("Apache-#", "Apache # License"),
+    ("LGPL-#", "GNU Lesser General Public License, version #"),
+    ("AGPL-#", "GNU Affero General Public License, version #"),
+    ("MPL-#", "Mozilla Public License, version #"),
+    ("EPL-#", "Eclipse Public License, version #"),
     # The second of two licences to choose from.
     ("MIT", "or the MIT License"),
     ("MIT", "and the MIT License"),
@@ -74,18 +85,21 @@ PHRASES = (r"(?i)licen[cs]e|permission is hereby granted|permission to use, copy
 WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 SPDX_TAG = re.compile(r"(?i)SPDX-License-Identifier:[ \t]*((?:[(]|[\w.+-]+|[)]|[ \t]+(?=[(\w)]))+)")
 SPDX_NAME = re.compile(r"(?i)(?:\bWITH[ \t]+[\w.+-]+)|([\w.+-]*\w[+]?)")
-#: Templates that are compared word by word, and the share of their words that may differ.
-COMPARED = 16
+#: The share of a template's words that may differ.
 MAX_DIFFERENT = 0.1
 #: Words that say nothing about which licence it is, and how many of them may differ in a notice of any length.
 FREE_WORDS = frozenset("a an the this these is are of and terms conditions version v licensed released distributed available published "
                        "work software code project program gnu license".split())
 MAX_FREE = 5
 #: Words that tell licences apart.
-NAME_WORDS = frozenset("mit apache gpl lgpl agpl general lesser library affero mozilla bsd isc cc nc nd sa attribution sharealike noncommercial "
+NAME_WORDS = frozenset("mit apache gpl lgpl agpl general lesser library affero mozilla eclipse bsd isc cc nc nd sa attribution sharealike noncommercial "
                        "noderivatives noderivs".split())
 
 
+#: No notice where one of these stands before it.
+DENIALS = frozenset("not never isn aren".split())
+
+
 class Notice(NamedTuple):
     """A notice found: its licence, place in the text, rank value and number of differing words."""
 
@@ -118,7 +132,7 @@ def _templates(notices) -> list[_Template]:
 
 def _plain(word: str) -> str:
     """A word as templates have it: in small letters, numbers as ``#``."""
-    return "#" if word[0].isdigit() else word.lower().replace("licence", "license")
+    return "#" if word[0].isdigit() else word.lower().replace("licence", "license").replace("licenses", "license")
 
 
 def _weight(word: str) -> int:
@@ -156,6 +170,14 @@ def _compare(words: list[str], at: int, template: _Template) -> tuple[int, int,
                 best = before + after, at - back, at + 1 + on
     if best is None:
         return None
+    # A name right before it makes it another licence's notice; a denial before it, none.
+    ahead = words[: best[1]]
+    if ahead and ahead[-1] in NAME_WORDS:
+        return None
+    while ahead and ahead[-1] in FREE_WORDS | {"under"}:
+        ahead.pop()
+    if ahead and ahead[-1] in DENIALS:
+        return None
     others, free = divmod(best[0], 1000)
     allowed = MAX_DIFFERENT * len(template.words)
     return (others + free, *best[1:]) if others <= allowed and others + free <= max(MAX_FREE, allowed) else None
@@ -189,7 +211,7 @@ def find_notices(text: str | None, templates: list[_Template]) -> list[Notice]:
         places = list(WORD.finditer(text, max(done, phrase.start() - widest), phrase.end() + widest))
         at = next(n for n, w in enumerate(places) if w.end() > phrase.start())
         words, best = [_plain(w[0]) for w in places], None
-        for saved, t in ranked[:COMPARED]:
+        for saved, t in ranked:
             laid = _compare(words, at, t)
             if laid and (best is None or (laid[0], -len(t.words)) < best[0]):
                 different, first, end = laid

@@ -33,6 +33,32 @@ def test_page(tree, html, text):
     assert html_text.article_text(html, tree) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<article><p class=ad>Buy now<p>The real article<p>goes on</article>", "The real article\ngoes on"),
+    ("<article><ul><li class=promo>Buy<li>one<ul><li>two</ul><li>three</ul>end</article>", "one\ntwo\nthree\nend"),
+    ("<article><table><tr><td class=ad>Buy<td>one<tr><td>two</table>end</article>", "one\ntwo\nend"),
+    ("<article><p class=ad>Buy<table><tr><td><p>x</table>end</article>", "x\nend"),
+    ("<div class='layout with-sidebar'><article>x</article><div class=sidebar>y</div></div>", "x"),
+    ("<div class='elementor-widget elementor-widget-theme-post-content'><p>x</div><div class=widget>y</div>", "x"),
+    ("<article>a<button>Menu<p>b</article>", "a\nb"),
+    ("<article>a<select><option>one<option>two<p>b</article>", "a\nb"),
+    ("<article>Let <math><mi>x</mi></math> be</article>", "Let x be"),
+])
+def test_markup_as_browsers_read_it(tree, html, text):
+    assert html_text.article_text(html, tree) == text
+
+
+def test_scripts_without_spaces(tree):
+    # A made-up paragraph without spaces between its words.
+    body = "\u6e56\u8fb9\u7684\u5c0f\u8def\u4ece\u78e8\u574a\u540e\u9762\u5f00\u59cb\u6cbf\u7740\u5cb8\u8fb9\u8d70\u5927\u7ea6\u4e03\u516c\u91cc\u5927\u90e8\u5206\u5728\u6811\u836b\u4e0b"
+    assert html_text.article_text(f"<div><a href=/>\u9996\u9875</a></div><div>{body}</div><div>{body}</div><div><a href=/n>\u4e0b\u9875</a></div>", tree) == f"{body}\n{body}"
+
+
+def test_many_stray_end_tags(tree):
+    html = "<article>" + "<div>a" * 50_000 + "</p></li></td>" * 50_000
+    assert len(html_text.article_text(html, tree)) == 99_999
+
+
 def test_unnamed_containers(tree):
     body = "Words that tell the reader something about the subject of this page and go on for a while."
     page = f"<div><a href=/>Home</a></div><div><a href=/a>All offers</a></div><div>{body}</div><div>{body}</div><div><a href=/b>Next page</a></div>"

@@ -47,6 +47,15 @@ def test_neighbouring_notices(templates, text, found):
     ("// SPDX-License-Identifier: GPL-2.0-or-later\nint x;", ["GPL-2.0-or-later"]),
     ("SPDX-License-Identifier: (MIT OR Apache-2.0) AND BSD-3-Clause */", ["MIT", "Apache-2.0", "BSD-3-Clause"]),
     ("# SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note", ["GPL-2.0"]),
+    ("GNU Lesser General Public License, version 3", ["LGPL-3"]),
+    ("the GNU Lesser General Public License v2.1", ["LGPL-2.1"]),
+    ("dual licensed under the MIT and Apache 2.0 licenses", ["MIT", "Apache-2.0"]),
+    ("License: MIT", ["MIT"]),
+    ("This package is MIT licensed.", ["MIT"]),
+    ("BSD 3-Clause License", ["BSD-3-Clause"]),
+    ("ISC license", ["ISC"]),
+    ("Eclipse Public License 2.0", ["EPL-2.0"]),
+    ("Not licensed under the MIT License", []),
     ("Licensed under the Apache License", []),
     ("Licensed under the Open Elvis License 2.0", []),
     ("Licensed under the Elvis Public License, version 2", []),
