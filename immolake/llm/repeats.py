@@ -46,22 +46,25 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 class Windows:
     """The windows of several texts in UTF-8, as positions in one line of all their words."""
 
-    def __init__(self, texts: list[bytes], window: int):
-        lists = [text.split() for text in texts]
-        counts = np.array([len(words) for words in lists], np.int64)
-        words = [word for own in lists for word in own]
-        self.line = b" ".join(words)
+    def __init__(self, line: bytes, counts: np.ndarray, window: int):
+        """``line``: the words of all texts with a space between them; ``counts``: how many words each text has."""
+        self.line, words = line, line.split()
         self.first_word = np.cumsum(counts) - counts
-        self.begins = np.zeros(len(words) + 1, np.int64)
-        np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1, out=self.begins[1:])
+        ends = np.flatnonzero(np.frombuffer(line, np.uint8) == ord(" ")) + 1
+        self.begins = np.concatenate(([0], ends, [len(line) + 1])) if words else np.zeros(1, np.int64)
         self.hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
         lengths = np.maximum(counts - window + 1, 0)
-        self.text = np.repeat(np.arange(len(texts)), lengths)
+        self.text = np.repeat(np.arange(len(counts)), lengths)
         #: The place of each window in the line, and in its own text.
         self.own_start = np.arange(len(self.text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         self.start = self.first_word[self.text] + self.own_start
         self.window = window
 
+    @classmethod
+    def of_texts(cls, texts: list[bytes], window: int) -> Windows:
+        words = [text.split() for text in texts]
+        return cls(b" ".join([b" ".join(own) for own in words if own]), np.array([len(own) for own in words], np.int64), window)
+
     def gram_hashes(self, size: int) -> np.ndarray:
         """A hash of the ``size`` words from each place of the line on."""
         total = np.zeros(max(len(self.hashes) - size + 1, 0), np.uint64)
@@ -106,7 +109,7 @@ def _deal_segments(groups: int, crowded: np.ndarray, window: int):
     def run(batches):
         packer = pa.Codec("zstd", 3)
         for table in _collected(batches, DEALT_BYTES):
-            windows = Windows(table["text"].to_pylist(), window)
+            windows = Windows.of_texts(table["text"].to_pylist(), window)
             prefix, first, past = windows.segments(PREFIX)
             plain = ~np.isin(prefix, crowded)
             prefix, first, past = prefix[plain], first[plain], past[plain]
@@ -120,8 +123,8 @@ def _deal_segments(groups: int, crowded: np.ndarray, window: int):
                 if len(own):
                     line, texts = windows.line, [slice(*cut) for cut in zip(begins[own].tolist(), ends[own].tolist())]
                     # Differences of rising ids pack better than the ids.
-                    head = np.stack([np.diff(ids[own], prepend=0), digests[own], starts[own]])
-                    body = head.tobytes() + b"\n".join([line[cut] for cut in texts])
+                    head = np.stack([np.diff(ids[own], prepend=0), digests[own], starts[own], past[own] - first[own] + window - 1])
+                    body = head.tobytes() + b" ".join([line[cut] for cut in texts])
                     rows.append((int(group[own[0]]), len(own), len(body), packer.compress(body, asbytes=True)))
             if rows:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), ["group", "segments", "size", "packed"])
@@ -137,15 +140,13 @@ def _repeats_in_groups(window: int):
         for batch in batches:
             for n, size, packed in zip(*(batch.column(c).to_pylist() for c in ("segments", "size", "packed"))):
                 body = packer.decompress(packed, size, asbytes=True)
-                steps, digests, starts = np.frombuffer(body, np.int64, 3 * n).reshape(3, n)
-                heads.append(np.stack([np.cumsum(steps), digests, starts]))
-                texts += body[24 * n:].split(b"\n")
+                steps, digests, starts, counts = np.frombuffer(body, np.int64, 4 * n).reshape(4, n)
+                heads.append(np.stack([np.cumsum(steps), digests, starts, counts]))
+                texts.append(body[32 * n:])
         if texts:
-            ids, digests, starts = np.concatenate(heads, axis=1)
-            order = np.argsort(ids, kind="stable")
-            found = repeated_runs(Windows([texts[at] for at in order], window), ids[order])
-            own = order[found[0]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids[own], digests[own], starts[own] + found[1], starts[own] + found[2])],
+            ids, digests, starts, counts = np.concatenate(heads, axis=1)
+            own, first, past = repeated_runs(Windows(b" ".join(texts), counts, window), ids)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids[own], digests[own], starts[own] + first, starts[own] + past)],
                                              ["id", "digest", "start", "end"])
 
     return run
@@ -154,21 +155,26 @@ def _repeats_in_groups(window: int):
 def repeated_runs(windows: Windows, ids: np.ndarray) -> np.ndarray:
     """Text number, first word and the word past the last of each run of windows that also stand under a smaller id.
 
-    ``ids`` must rise. A hash tells which suffixes can meet at the depth of a window; the nodes
-    there are told apart by their words.
+    A hash tells which suffixes can meet at the depth of a window; the nodes there are told apart
+    by their words.
     """
-    hashes = windows.gram_hashes(windows.window)[windows.start] if len(windows.start) else np.zeros(0, np.uint64)
+    if not len(windows.start):
+        return np.zeros((3, 0), np.int64)
+    hashes = windows.gram_hashes(windows.window)[windows.start]
     order = np.argsort(hashes, kind="stable")
-    cuts = np.flatnonzero(np.diff(hashes[order])) + 1
-    firsts, lasts = np.append(0, cuts), np.append(cuts, len(order)) - 1
-    own_ids = ids[windows.text]
-    several = own_ids[order[firsts]] != own_ids[order[lasts]] if len(order) else np.zeros(0, bool)
-    meeting = np.sort(order[np.repeat(several, lasts - firsts + 1)]) if len(order) else order
+    sorted_hashes, own_ids = hashes[order], ids[windows.text]
+    cuts = np.flatnonzero(np.diff(sorted_hashes, prepend=~sorted_hashes[:1]))
+    sizes = np.diff(cuts, append=len(order))
+    by_hash = own_ids[order]
+    several = np.minimum.reduceat(by_hash, cuts) != np.maximum.reduceat(by_hash, cuts)
+    meeting = order[np.repeat(several, sizes)]
+    meeting = meeting[np.argsort(own_ids[meeting], kind="stable")]
     nodes: dict[bytes, int] = {}
     begins = windows.begins[windows.start[meeting]].tolist()
     ends = (windows.begins[windows.start[meeting] + windows.window] - 1).tolist()
     line, own = windows.line, own_ids[meeting].tolist()
-    repeated = meeting[[nodes.setdefault(line[a:b], i) < i for a, b, i in zip(begins, ends, own)]] if len(meeting) else meeting
+    again = np.fromiter((nodes.setdefault(line[a:b], i) < i for a, b, i in zip(begins, ends, own)), bool, len(own))
+    repeated = np.sort(meeting[again])
     starts, text = windows.own_start[repeated], windows.text[repeated]
     new = np.flatnonzero((np.diff(starts, prepend=-2) != 1) | (np.diff(text, prepend=-1) != 0))
     last = np.append(new[1:], len(repeated)) - 1 if len(new) else new
@@ -180,7 +186,7 @@ def _crowded_prefixes(texts: DataFrame, window: int) -> np.ndarray:
 
     def prefixes(batches):
         for table in _collected(batches, DEALT_BYTES):
-            found = Windows(table["text"].to_pylist(), window).segments(PREFIX)[0]
+            found = Windows.of_texts(table["text"].to_pylist(), window).segments(PREFIX)[0]
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["prefix"])
 
     sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLED)) == 0)
@@ -195,7 +201,7 @@ def _crowded_windows(crowded: np.ndarray, window: int):
         import xxhash
 
         for table in _collected(batches, DEALT_BYTES):
-            windows = Windows(table["text"].to_pylist(), window)
+            windows = Windows.of_texts(table["text"].to_pylist(), window)
             prefix, first, past = windows.segments(PREFIX)
             own = np.flatnonzero(np.repeat(np.isin(prefix, crowded), past - first))
             words = [xxhash.xxh3_128_digest(windows.words(at, at + window)) for at in windows.start[own].tolist()]
