@@ -29,7 +29,9 @@ from immolake.session import stored
 COMMON_WORDS = 262_144
 COMMON_WORD_CHARS = 64
 #: Other words that a worker process remembers before it starts to forget those not met again.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 150_000
+#: Marks of words met once, by hash.
+MARKS = 1 << 22
 
 
 def load_tokenizer(path: str):
@@ -45,7 +47,8 @@ def load_tokenizer(path: str):
 class WordIds(dict):
     """The ids of words, as little-endian 32-bit numbers; a new word is encoded when asked for.
 
-    Words are kept in two generations. When the newer one is full, it becomes the older one
+    Most distinct words occur only once, so a word is kept when it comes a second time. Words are
+    kept in two generations. When the newer one is full, it becomes the older one
     and that one is dropped, so words in use stay and memory is bounded. ``common`` words
     always stay.
     """
@@ -54,6 +57,7 @@ class WordIds(dict):
         super().__init__(common or {})
         self.tokenizer, self.common, self.older = tokenizer, common or {}, {}
         self.limit = len(self) + KNOWN_WORDS
+        self.met, self.marks = bytearray(MARKS), 0
         ids = [tokenizer.encode(letters, add_special_tokens=False).ids for letters in (string.ascii_uppercase, string.ascii_lowercase)]
         self.folds_case = ids[0] == ids[1]
         self.special = [t.content.lower().encode() for t in tokenizer.get_added_tokens_decoder().values()]
@@ -62,6 +66,13 @@ class WordIds(dict):
         ids = self.older.get(word)
         if ids is None:
             ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+            mark = hash(word) % MARKS
+            if not self.met[mark]:
+                self.met[mark] = 1
+                self.marks += 1
+                if self.marks > MARKS // 2:
+                    self.met, self.marks = bytearray(MARKS), 0
+                return ids
         if len(self) >= self.limit:
             self.older = dict(self)
             self.clear()
