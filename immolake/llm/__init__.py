@@ -7,4 +7,6 @@ Each module holds one operator on DataFrames; ``jobs`` applies them to whole tab
 ``bpe``         byte-pair encoding              ``quality``     adaptive quality rules
 ``simhash``     near-duplicate documents        ``spotsigs``    document fingerprints
 ``toxicity``    toxic sentences and documents   ``licenses``    licence notices
+``repeats``     repeated passages               ``whitening``   whitened embeddings
+``hard_negatives``  hard negatives
 """
