@@ -142,29 +142,38 @@ def constraint_violations(tables: dict[str, DataFrame],
 
 
 def star_rejoin_check(keyed: DataFrame, fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """One row: clean rows whose fact and dimension rows give back every clean value."""
+    """One row: clean rows whose fact and dimension rows give back every clean value.
+
+    Most listings share a date, and many a location, so joining them to the dimensions one by
+    one could send nearly all to one task. Those with equal keys and values are counted first.
+    """
     c = keyed.alias("c")
     f = fact.alias("f")
     t = dims["dim_time"].alias("t")
     lo = dims["dim_location"].alias("l")
     ch = dims["dim_characteristics"].alias("d")
+    keys = ("time_key", "location_key", "characteristics_key")
+    same_fact = [F.col("f.listing_sk").isNotNull(), *[F.col(f"f.{k}").eqNullSafe(F.col(f"c.{k}"))
+                 for k in ("price_mad", "area_m2", "price_per_m2", "title", "source_url")]]
+    alike = c.join(f, F.col("f.listing_sk") == F.col("c.listing_sk"), "left").groupBy(
+        reduce(lambda a, b: a & b, same_fact).alias("same_fact"), *[F.col(f"f.{k}").alias(k) for k in keys],
+        F.col("c.city").alias("city"), F.coalesce(F.col("c.district"), F.lit(UNKNOWN_DISTRICT)).alias("district"),
+        F.to_date(F.col("c.extracted_at")).alias("full_date"), *[F.col(f"c.{k}").alias(k) for k in CHARACTERISTICS],
+    ).agg(F.count(F.lit(1)).alias("n")).alias("a")
     j = (
-        c.join(f, F.col("f.listing_sk") == F.col("c.listing_sk"), "left")
-        .join(t, F.col("t.time_key") == F.col("f.time_key"), "left")
-        .join(lo, F.col("l.location_key") == F.col("f.location_key"), "left")
-        .join(ch, F.col("d.characteristics_key") == F.col("f.characteristics_key"), "left")
+        alike.join(t, F.col("t.time_key") == F.col("a.time_key"), "left")
+        .join(lo, F.col("l.location_key") == F.col("a.location_key"), "left")
+        .join(ch, F.col("d.characteristics_key") == F.col("a.characteristics_key"), "left")
     )
     same = [
-        F.col("f.listing_sk").isNotNull(),
-        F.col("l.city").eqNullSafe(F.col("c.city")),
-        F.col("l.district").eqNullSafe(F.coalesce(F.col("c.district"), F.lit(UNKNOWN_DISTRICT))),
-        *[F.col(f"d.{k}").eqNullSafe(F.col(f"c.{k}")) for k in CHARACTERISTICS],
-        F.col("t.full_date").eqNullSafe(F.to_date(F.col("c.extracted_at"))),
-        *[F.col(f"f.{k}").eqNullSafe(F.col(f"c.{k}"))
-          for k in ("price_mad", "area_m2", "price_per_m2", "title", "source_url")],
+        F.col("a.same_fact"),
+        F.col("l.city").eqNullSafe(F.col("a.city")),
+        F.col("l.district").eqNullSafe(F.col("a.district")),
+        *[F.col(f"d.{k}").eqNullSafe(F.col(f"a.{k}")) for k in CHARACTERISTICS],
+        F.col("t.full_date").eqNullSafe(F.col("a.full_date")),
     ]
     ok = reduce(lambda a, b: a & b, same)
     return j.agg(
-        F.count(F.lit(1)).cast("bigint").alias("clean_rows"),
-        F.count_if(ok).cast("bigint").alias("matched"),
+        F.coalesce(F.sum("a.n"), F.lit(0)).cast("bigint").alias("clean_rows"),
+        F.coalesce(F.sum(F.when(ok, F.col("a.n"))), F.lit(0)).cast("bigint").alias("matched"),
     ).withColumn("passed", F.col("matched") == F.col("clean_rows"))
