@@ -1,8 +1,11 @@
 """No task gets nearly all rows, however alike they are. All rows are made up."""
 
 import datetime as dt
+import glob
 
 from immolake.operators import star, validate
+from immolake.operators.clean import RAW_FIELDS
+from immolake.sources import sinks
 
 
 def test_star_check_counts_like_listings_before_joining_dimensions(spark):
@@ -21,3 +24,11 @@ def test_star_check_counts_like_listings_before_joining_dimensions(spark):
     assert tuple(check.first()) == (6, 4, False)
     above_counts = check._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [")[1]
     assert above_counts.count("Join LeftOuter") == 3
+
+
+def test_csv_files_stay_small(spark, scratch):
+    n = 2 * sinks.ROWS_PER_FILE + 1
+    rows = spark.range(0, n, 1, 1).selectExpr("'T' title", "string(id) price", *[f"string(null) {c}" for c in RAW_FIELDS[2:]])
+    sinks.write_raw_csv(rows, scratch)
+    assert len(glob.glob(f"{scratch}/*.csv")) == 3
+    assert sinks.read_raw_csv(spark, scratch).distinct().count() == n
