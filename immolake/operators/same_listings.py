@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from immolake.functions.text import UNTITLED
 from immolake.operators.components import connected_components
+from immolake.session import cut_lineage
 
 #: Listings that agree in all of these show the same apartment.
 SAME_FIELDS = ("title", "city", "district", "price_mad", "area_m2")
@@ -20,7 +21,8 @@ def duplicate_groups(clean: DataFrame) -> DataFrame:
     Each listing is linked to the least URL that shares its key, so a group of any size has one
     link per listing, never one per pair.
     """
-    listings = clean.select("source_url", F.regexp_extract("source_url", "^[^?#]*", 0).alias("_page"), *SAME_FIELDS)
+    # Stored, because five steps read it and would each clean the listings again.
+    listings = cut_lineage(clean.select("source_url", F.regexp_extract("source_url", "^[^?#]*", 0).alias("_page"), *SAME_FIELDS))
     links = (_links(listings, ["_page"])
              .union(_links(listings.where(F.col("title") != UNTITLED), list(SAME_FIELDS))))
     groups = connected_components(links).withColumnRenamed("node", "source_url")

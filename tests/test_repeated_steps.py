@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from immolake.operators import extract
+from immolake.operators import extract, same_listings
 
 
 def _counted(spark, df, column):
@@ -27,3 +27,12 @@ def test_page_chain_reads_links_once(spark):
     chain = extract.crawl_page_chain(pages, crawls, links).collect()
     assert sorted((r.step, r.page_id) for r in chain) == [(n, n) for n in range(1, 6)]
     assert calls.value == 5
+
+
+def test_duplicate_groups_read_listings_once(spark):
+    rows = [("a?x", "T", "C", "D", 1.0, 50.0), ("a?y", "U", "C", "D", 2.0, 50.0), ("b", "U", "C", "D", 2.0, 50.0), ("c", "V", "C", "D", 3.0, 50.0)]
+    clean = spark.createDataFrame(rows, "source_url string, title string, city string, district string, price_mad double, area_m2 double")
+    clean, calls = _counted(spark, clean, "title")
+    groups = same_listings.duplicate_groups(clean).collect()
+    assert sorted(tuple(r) for r in groups) == [("a?x", "a?x", 3), ("a?y", "a?x", 3), ("b", "a?x", 3), ("c", "c", 1)]
+    assert calls.value == 4
