@@ -6,6 +6,7 @@ from immolake import jobs
 
 PARSING_JOBS = [
     "extract_listings",
+    "card_text_lines",
 ]
 
 
