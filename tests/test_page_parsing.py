@@ -7,6 +7,7 @@ from immolake import jobs
 PARSING_JOBS = [
     "extract_listings",
     "card_text_lines",
+    "next_page_link",
 ]
 
 
