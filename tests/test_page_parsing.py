@@ -8,6 +8,7 @@ PARSING_JOBS = [
     "extract_listings",
     "card_text_lines",
     "next_page_link",
+    "page_fetch_audit",
 ]
 
 
