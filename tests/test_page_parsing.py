@@ -9,6 +9,7 @@ PARSING_JOBS = [
     "card_text_lines",
     "next_page_link",
     "page_fetch_audit",
+    "card_field_gaps_by_crawl",
 ]
 
 
