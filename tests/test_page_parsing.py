@@ -10,6 +10,7 @@ PARSING_JOBS = [
     "next_page_link",
     "page_fetch_audit",
     "card_field_gaps_by_crawl",
+    "pages_to_warehouse",
 ]
 
 
