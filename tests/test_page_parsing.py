@@ -11,6 +11,7 @@ PARSING_JOBS = [
     "page_fetch_audit",
     "card_field_gaps_by_crawl",
     "pages_to_warehouse",
+    "merge_listing_sources",
 ]
 
 
