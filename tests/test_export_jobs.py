@@ -4,6 +4,8 @@ import datetime as dt
 
 from immolake import jobs
 from immolake.plans import runs
+from immolake.sources.csv_exports import read_csv_exports
+from immolake.streaming.jobs import stream_csv_exports
 
 
 def test_export_jobs_agree(spark, data_root):
@@ -33,3 +35,26 @@ def test_latest_observation_over_all_sources(spark):
     assert sorted(found.select("link", "source", "observed_at", "sources", "title").collect()) == [
         ("a", "file", day(4), 2, "f3"), ("b", "raw", day(3), 2, "r3"),
         ("http://x/appartements/1", "page", day(2), 1, "p3"), ("http://x/appartements/2", "page", day(2), 2, "p2")]
+
+
+def test_few_files_are_planned_in_one_pass(spark, scratch):
+    """Small batches of files cost little more than their rows: one aggregation finds encodings and headers."""
+    for name, text in (("a", "title,price\r\nvilla é,1\r\n".encode()), ("b", "price,title\n2,riad é\n".encode("cp1252"))):
+        with open(f"{scratch}/{name}.csv", "wb") as out:
+            out.write(text)
+    spark.sparkContext.setJobGroup(scratch, "plan the exports")
+    try:
+        rows = read_csv_exports(spark, scratch)
+        started = spark.sparkContext.statusTracker().getJobIdsForGroup(scratch)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 1 <= len(started) <= 2  # the two stages of the aggregation
+    assert sorted(rows.select("title", "price", "encoding", "record_no").collect()) == [("riad é", "2", "cp1252", 1), ("villa é", "1", "utf-8", 1)]
+
+
+def test_exports_without_records_stream_to_an_empty_table(spark, scratch):
+    for name in "abc":
+        with open(f"{scratch}/{name}.csv", "w") as out:
+            out.write("title,price\n")
+    rows = stream_csv_exports(spark, scratch, f"{scratch}/table", f"{scratch}/checkpoint", files_per_batch=2)
+    assert rows.count() == 0 and {"path", "record_no", "title", "link"} <= set(rows.columns)
