retried_warehouse_run: retry a load with the tables already built

Symptom: A load that was tried again built all warehouse tables anew, and sorting the clean hand-off by row id cleaned the listings twice.
Evidence: With 1.5 million raw rows, a run with one failed hand-off and two failed loads read 16.4 million rows and wrote 514 MB of shuffle data.
Fix: Built tables stay until the load's last attempt is over, and the cleaned rows are stored before they are sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2086 -> 1582 s, shuffle 5.66 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 4.34 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 8282 -> 6641 s, shuffle 34.22 -> 21.16 GB, spill 6.57 -> 7.02 GB, read 36.68 -> 25.46 GB, longest task 29 -> 34 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 2088 -> 1686 s, shuffle 5.75 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 4.46 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolake.operators.clean import clean_listings
 from immolake.plans.warehouse import WarehouseLayout, build_tables, load_warehouse
-from immolake.session import read_or_empty, scratch_tables
+from immolake.session import read_or_empty, scratch_tables, stored
 from immolake.sources import sinks
 
 LOG = "attempt_no int, step string, attempt int, outcome string, rows_out bigint, ended_at timestamp_ntz"
 
-#: A step's name and what it does; it returns how many rows it made.
-Step = tuple[str, Callable[[], int]]
+#: A step's name and what it does; it returns how many rows it made. A third part, if there is
+#: one, is called once the step's attempts are over.
+Step = tuple[str, Callable[[], int]] | tuple[str, Callable[[], int], Callable[[], None]]
 
 
 def run_steps(spark: SparkSession, steps: Sequence[Step], log_path: str, attempts: int = 3) -> DataFrame:
@@ -24,47 +26,60 @@ def run_steps(spark: SparkSession, steps: Sequence[Step], log_path: str, attempt
 
     Every attempt is appended to the log when it ends. A step with a success in the log is not
     run again, so a later call with the same log starts at the first unfinished step. If a step
-    fails ``attempts`` times in one call, its last error is raised.
+    fails ``attempts`` times in one call, its last error is raised. Tables that an attempt stores
+    stay for the step's next attempts and are deleted after the last one.
     """
     log = read_or_empty(spark, log_path, LOG).collect()  # a few rows for each call
     number = len(log)
-    for name, action in steps:
+    for name, action, *at_end in steps:
         own = [row for row in log if row["step"] == name]
         if any(row["outcome"] == "SUCCESS" for row in own):
             continue
-        for attempt in range(len(own) + 1, len(own) + attempts + 1):
-            error, rows = None, None
-            try:
-                rows = action()
-            except Exception as caught:
-                error = caught
-            number += 1
-            ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            entry = (number, name, attempt, "ERROR" if error else "SUCCESS", rows, ended)
-            spark.createDataFrame([entry], LOG).coalesce(1).write.mode("append").parquet(log_path)
-            if not error:
-                break
-        else:
-            raise error
+        with scratch_tables(spark), ExitStack() as over:
+            for call in at_end:
+                over.callback(call)
+            for attempt in range(len(own) + 1, len(own) + attempts + 1):
+                error, rows = None, None
+                try:
+                    rows = action()
+                except Exception as caught:
+                    error = caught
+                number += 1
+                ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                entry = (number, name, attempt, "ERROR" if error else "SUCCESS", rows, ended)
+                spark.createDataFrame([entry], LOG).coalesce(1).write.mode("append").parquet(log_path)
+                if not error:
+                    break
+            else:
+                raise error
     return spark.read.schema(LOG).parquet(log_path)
 
 
-def warehouse_steps(raw: DataFrame, handoff: str, layout: WarehouseLayout) -> list[Step]:
-    """The two steps from raw listings to a checked warehouse: write the clean hand-off, then load it."""
+def warehouse_steps(raw: DataFrame, handoff: str, layout: WarehouseLayout,
+                    load: Callable[[dict[str, DataFrame], WarehouseLayout], None] = load_warehouse) -> list[Step]:
+    """The two steps from raw listings to a checked warehouse: write the clean hand-off, then load it.
+
+    ``load`` checks the tables built from the hand-off and replaces the warehouse's. When it fails,
+    the next attempt loads the same built tables.
+    """
     spark = raw.sparkSession
+    built: dict[str, DataFrame] = {}
 
     def clean() -> int:
-        rows = clean_listings(raw, carry=("row_id",))
-        # In file order, so that keys given from the hand-off follow the row ids.
-        sinks.write_clean_csv(rows.repartitionByRange("row_id").sortWithinPartitions("row_id"), handoff)
+        with scratch_tables(spark):
+            # In file order, so that keys given from the hand-off follow the row ids. Sorting reads
+            # its input twice, first to find the ranges, so the rows are cleaned and stored before.
+            rows = stored(clean_listings(raw, carry=("row_id",)))
+            sinks.write_clean_csv(rows.repartitionByRange("row_id").sortWithinPartitions("row_id"), handoff)
         return sinks.read_clean_csv(spark, handoff).count()
 
     def warehouse() -> int:
-        with scratch_tables(spark):
-            load_warehouse(handoff_tables(spark, handoff), layout)
+        if not built:
+            built.update(handoff_tables(spark, handoff))
+        load(built, layout)
         return spark.table(layout.table("fact_listing")).agg(F.count("*")).first()[0]
 
-    return [("clean", clean), ("warehouse", warehouse)]
+    return [("clean", clean), ("warehouse", warehouse, built.clear)]
 
 
 def handoff_tables(spark: SparkSession, handoff: str) -> dict[str, DataFrame]:

@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from immolake.operators import extract, same_listings
+from immolake.plans import attempts, warehouse
 
 
 def _counted(spark, df, column):
@@ -36,3 +38,27 @@ def test_duplicate_groups_read_listings_once(spark):
     groups = same_listings.duplicate_groups(clean).collect()
     assert sorted(tuple(r) for r in groups) == [("a?x", "a?x", 3), ("a?y", "a?x", 3), ("b", "a?x", 3), ("c", "c", 1)]
     assert calls.value == 4
+
+
+def test_a_retried_load_neither_cleans_nor_builds_again(spark, scratch, monkeypatch):
+    rows = [(i, "T", "100000", "Appartements dans Fes, A", "50 m²", "2", None, f"u{i % 30}") for i in range(40)]
+    raw = spark.createDataFrame(rows, "row_id long, title string, price string, location string, surface string, rooms string, baths string, link string")
+    cleaned, calls = _counted(spark, attempts.clean_listings(raw, carry=("row_id",)), "title")
+    monkeypatch.setattr(attempts, "clean_listings", lambda *_, **__: cleaned)
+    loaded = []
+
+    def load(tables, layout):
+        loaded.append(tables["fact_listing"].inputFiles())
+        if len(loaded) < 6:
+            raise OSError("made up")
+        warehouse.load_warehouse(tables, layout)
+
+    layout = warehouse.WarehouseLayout(f"{scratch}/tables", "r_clean", "r_bi", "r_ml")
+    steps = attempts.warehouse_steps(raw, f"{scratch}/handoff", layout, load)
+    with pytest.raises(OSError):
+        attempts.run_steps(spark, steps, f"{scratch}/log")
+    assert calls.value == 30
+    log = attempts.run_steps(spark, steps, f"{scratch}/log")
+    assert [r["rows_out"] for r in log.orderBy("attempt_no").collect()] == [30, None, None, None, None, None, 30]
+    # The second call comes after the first one's tables are deleted, so it builds its own.
+    assert loaded[0] == loaded[1] == loaded[2] != loaded[3] == loaded[4] == loaded[5]
