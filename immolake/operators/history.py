listing_version_history: order most links in a single shuffle

Symptom: The history moved many times more data between tasks than it read, because every link was ordered hour by hour and joined back to summaries of its hours.
Evidence: With 1.5 million raw rows (0.03 GB), it wrote 494 MB and read 729 MB of shuffle data; nearly every hour of a link held a single row, so the summaries were as large as the rows.
Fix: A small count per group of links finds the crowded ones. Only these go hour by hour, and both sides of their joins share one shuffle; all other links are put in order whole.
Effect: at 1 GB of input CPU 1205 -> 407 s, shuffle 5.42 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.70 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 940 -> 235 MB; at 6 GB of input CPU 5596 -> 1355 s, shuffle 32.95 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 4.18 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 671 -> 472 MB; with hot keys, at 1 GB of input CPU 1235 -> 478 s, shuffle 5.53 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.69 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 940 -> 235 MB.

@@ -12,19 +12,61 @@ from immolake.functions import text as T
 STATE = ("price_mad", "area_m2", "bedrooms", "bathrooms")
 
 
-def version_history(raw: DataFrame) -> DataFrame:
+#: Rows are counted by so many groups of links, which keeps the counts few at any table size.
+LINK_GROUPS = 10_000
+
+#: Groups of up to so many rows are never crowded.
+FEW_ROWS = 10_000
+
+#: The hour of rows without a time, before all others.
+_NO_HOUR = -(2 ** 31)
+
+
+def version_history(raw: DataFrame, few: int = FEW_ROWS) -> DataFrame:
     """One row per version of each link: its values, when they held, and how often it was seen.
 
     A row's state is the latest known value of each field up to then; a version is a stretch of
-    rows with one state. One link can hold a large part of all rows, so its rows are put in order
-    hour by hour. A short summary of each hour (last known values, versions begun, when the first
-    began) carries state and numbering from hour to hour.
+    rows with one state. Most links have few rows and are put in order whole, in one shuffle. One
+    link can hold a large part of all rows; groups of links that hold far more than others are
+    put in order hour by hour.
     """
-    hour = F.datediff(F.to_date("seen_at"), F.lit("1970-01-01")) * 24 + F.hour("seen_at")
+    group = F.pmod(F.xxhash64("link"), F.lit(LINK_GROUPS))
     rows = raw.where("link is not null").select(
-        "link", "seen_at", "row_id", hour.alias("hour"), T.parse_number(F.col("price")).alias("price_mad"),
+        "link", "seen_at", "row_id", T.parse_number(F.col("price")).alias("price_mad"),
         T.parse_number(F.col("surface")).alias("area_m2"), T.parse_integer(F.col("rooms")).alias("bedrooms"),
         T.parse_integer(F.col("baths")).alias("bathrooms"))
+    sizes = dict(map(tuple, rows.groupBy(group).count().collect()))
+    limit = max(few, 2 * sum(sizes.values()) / LINK_GROUPS)
+    crowded = [number for number, size in sizes.items() if size > limit]
+    if not crowded:
+        return _whole_links(rows)
+    return _whole_links(rows.where(~group.isin(crowded))).union(_hour_by_hour(rows.where(group.isin(crowded))))
+
+
+def _whole_links(rows: DataFrame) -> DataFrame:
+    """The versions of links whose rows each fit into one task."""
+    link = Window.partitionBy("link")
+    in_order = link.orderBy("seen_at", "row_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    # Rows without a time come first: their values count, but they are no sightings.
+    known = rows.select("link", "seen_at", "row_id", *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in STATE]).where("seen_at is not null")
+    state, number = F.struct(*STATE), F.row_number().over(in_order)
+    marked = known.select("*", number.alias("n"), F.count("*").over(link).alias("rows"),
+                          ((number == 1) | ~state.eqNullSafe(F.lag(state).over(in_order))).alias("starts"))
+    return marked.where("starts").select(
+        "link", number.alias("version_no"), *STATE, F.col("seen_at").alias("valid_from"), F.lead("seen_at").over(in_order).alias("valid_to"),
+        (F.coalesce(F.lead("n").over(in_order), F.col("rows") + 1) - F.col("n")).alias("sightings"))
+
+
+def _hour_by_hour(rows: DataFrame) -> DataFrame:
+    """The versions of links that can have too many rows for one task.
+
+    A short summary of each hour (last known values, versions begun, when the first began) carries
+    state and numbering from hour to hour.
+    """
+    hour = F.datediff(F.to_date("seen_at"), F.lit("1970-01-01")) * 24 + F.hour("seen_at")
+    # Never null, so that the joins below add no filter to one side only and both read the same shuffle.
+    rows = rows.withColumn("hour", F.coalesce(hour, F.lit(_NO_HOUR)))
     slices = ["link", "hour"]
     in_order = Window.partitionBy(*slices).orderBy("seen_at", "row_id")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
@@ -33,9 +75,10 @@ def version_history(raw: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("link").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     later = Window.partitionBy("link").orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
     ends = known.groupBy(*slices).agg(F.max_by(F.struct(*STATE), F.struct("seen_at", "row_id")).alias("end"))
-    carried = ends.select(*slices, F.lag("hour").over(Window.partitionBy("link").orderBy("hour")).isNull().alias("first_hour"),
+    hour_before = F.lag("hour", 1, _NO_HOUR).over(Window.partitionBy("link").orderBy("hour"))
+    carried = ends.select(*slices, (hour_before == _NO_HOUR).alias("first_hour"),
                           *[F.last(f"end.{c}", ignorenulls=True).over(earlier).alias(f"_{c}") for c in STATE])
-    full = known.join(carried, slices).select(
+    full = known.join(carried, slices).where("seen_at is not null").select(
         *slices, "seen_at", "row_id", "first_hour", F.struct(*[F.coalesce(c, f"_{c}").alias(c) for c in STATE]).alias("state"),
         F.struct(*[F.col(f"_{c}").alias(c) for c in STATE]).alias("before"))
     first_row = F.row_number().over(in_order) == 1

@@ -65,7 +65,8 @@ def _history(rows):
                   for link, versions in links.items() if link is not None for n, v in enumerate(versions))
 
 
-def test_versions_against_a_plain_loop(spark):
+@pytest.mark.parametrize("few", [0, 200, history.FEW_ROWS])
+def test_versions_against_a_plain_loop(spark, few):
     rng = random.Random(2)
     start = dt.datetime(2024, 3, 9, 22, 30)
     some = lambda *values: rng.choice([None, *values])
@@ -74,10 +75,20 @@ def test_versions_against_a_plain_loop(spark):
     text = lambda v: None if v is None else str(v)
     raw = spark.createDataFrame([(*r[:3], *map(text, r[3:])) for r in rows],
                                 "row_id bigint, seen_at timestamp_ntz, link string, price string, surface string, rooms string, baths string")
-    found = history.version_history(raw)
+    found = history.version_history(raw, few)
     assert sorted(map(tuple, found.collect())) == _history(rows)
 
 
+def test_versions_of_links_with_few_rows_take_one_shuffle(spark):
+    time = dt.datetime(2024, 3, 9)
+    rows = [(1, None, "a", "5", None, None, None), (2, time, "a", None, "50", None, None), (2, time, "a", None, "50", None, None), (3, time, None, "7", None, None, None)]
+    raw = spark.createDataFrame(rows, "row_id bigint, seen_at timestamp_ntz, link string, price string, surface string, rooms string, baths string")
+    found = history.version_history(raw)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    expected = [("a", 1, 5.0, 50.0, None, None, time, None, 2)]
+    assert list(map(tuple, found.collect())) == list(map(tuple, history.version_history(raw, few=0).collect())) == expected
+
+
 def _limits(values):
     values = sorted(values)
 
