@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolake.operators import star
-from immolake.operators.clean import clean_listings
+from immolake.operators.clean import RAW_FIELDS, clean_listings
 from immolake.operators.dedup import latest_per_key
 from immolake.operators.keys import dense_keys
 from immolake.plans.warehouse import TABLE_DDL, ConstraintViolation, WarehouseLayout, ensure_tables, point_table
@@ -49,7 +49,8 @@ def load_new_crawls(raw: DataFrame, crawls: DataFrame, layout: WarehouseLayout,
     with scratch_tables(spark):
         pending = stored(pending)
         if not pending.isEmpty():
-            batch = clean_listings(raw.join(pending, "crawl_id"), run_ts=F.col("started_at"), carry=("row_id", *_LOAD), within=("crawl_id",))
+            new = raw.select("crawl_id", "row_id", *RAW_FIELDS).join(pending, "crawl_id")
+            batch = clean_listings(new, run_ts=F.col("started_at"), carry=("row_id", *_LOAD), within=("crawl_id",))
             rows = stored(star.hand_off(batch))
             failed = rows.where("city is null or source_url is null").agg(F.min(F.struct(*_LOAD))).first()[0]
             if failed:
@@ -101,8 +102,9 @@ def _write_version(old: dict[str, DataFrame], rows: DataFrame, path: str) -> Non
     last = listings.agg(F.max("listing_sk")).first()[0] or 0
     numbers = dense_keys(new, [*_LOAD, "row_id"], "listing_sk").select("source_url", (F.col("listing_sk") + last).alias("listing_sk"))
     keys = listings.select("source_url", "listing_sk").union(numbers)
-    latest = latest_per_key(rows, "source_url", *_LOAD).join(keys, "source_url").select(*star.KEYED_COLUMNS)
-    keyed = written("cleaned_listings", listings.join(latest, "source_url", "left_anti").select(*star.KEYED_COLUMNS).union(latest))
+    # Listings loaded before have no load here, which makes any new row of theirs the later one.
+    states = listings.drop("listing_sk").unionByName(rows, allowMissingColumns=True)
+    keyed = written("cleaned_listings", latest_per_key(states, "source_url", *_LOAD).join(keys, "source_url").select(*star.KEYED_COLUMNS))
 
     locations = written("dim_location", _continued(old["dim_location"], rows, ("city", "district"), "location_key"))
     characteristics = written("dim_characteristics", _continued(old["dim_characteristics"], rows, star.CHARACTERISTICS, "characteristics_key"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from immolake.operators import extract, same_listings
+from immolake.operators.dedup import first_per_key, latest_per_key
 from immolake.plans import attempts, warehouse
 
 
@@ -62,3 +63,13 @@ def test_a_retried_load_neither_cleans_nor_builds_again(spark, scratch, monkeypa
     assert [r["rows_out"] for r in log.orderBy("attempt_no").collect()] == [30, None, None, None, None, None, 30]
     # The second call comes after the first one's tables are deleted, so it builds its own.
     assert loaded[0] == loaded[1] == loaded[2] != loaded[3] == loaded[4] == loaded[5]
+
+
+def test_chosen_rows_join_on_their_key_without_another_shuffle(spark):
+    rows = spark.createDataFrame([(1, None, "a", 2), (2, "x", "b", 1), (2, "x", "b", 1), (3, "x", "c", 5)], "row_id long, link string, title string, seen_at int")
+    assert sorted(map(tuple, first_per_key(rows).collect())) == [(1, None, "a", 2), (2, "x", "b", 1)]
+    assert list(map(tuple, latest_per_key(rows).collect())) == [(3, "x", "c", 5)]
+    keys = spark.createDataFrame([("x", 7)], "link string, key int")
+    joined = latest_per_key(rows).hint("merge").join(keys, "link")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
+    assert tuple(joined.first()) == ("x", 3, "c", 5, 7)
